@@ -26,12 +26,12 @@ LA = "la"
 # ---- NYC -------------------------------------------------------------------
 
 def nyc_is_structural(group: Column | None = None) -> Column:
-    return (group if group is not None else F.col("incident_classification_group")) == STRUCTURAL_FIRES
+    return (group if group is not None else F.col("incident_classification_group")).eqNullSafe(STRUCTURAL_FIRES)
 
 
 def nyc_has_valid_flag(flag: Column | None = None) -> Column:
     """Exactly 'Y': case and blanks count, null and absent never match."""
-    return (flag if flag is not None else F.col("valid_incident_rspns_time_indc")) == VALID_FLAG
+    return (flag if flag is not None else F.col("valid_incident_rspns_time_indc")).eqNullSafe(VALID_FLAG)
 
 
 def nyc_is_candidate() -> Column:

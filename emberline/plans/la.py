@@ -117,6 +117,13 @@ def load_la(spark: SparkSession, recs: DataFrame, out: str, limit: int | None =
     return table.where(F.col("fire_id") > offset)
 
 
+def load_period_means(spark: SparkSession, recs: DataFrame, out: str | None = None) -> DataFrame:
+    """Load LA-shaped records into an empty table and return its period means."""
+    out = out or new_workspace(spark, "la-load")
+    load_la(spark, recs, out)
+    return analytics.period_means(spark.read.schema(schemas.LA_FIRES).parquet(f"{out}/la_fires"))
+
+
 def la_incident_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return load_la(spark, records(spark, data_dir), out or new_workspace(spark, "la-load"))
 

@@ -289,6 +289,12 @@ def load_nyc(spark: SparkSession, recs: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
+def load_period_means(spark: SparkSession, recs: DataFrame, out: str | None = None) -> DataFrame:
+    """Load NYC-shaped records end to end and return the stored facts' period means."""
+    paths = load_nyc(spark, recs, out or new_workspace(spark, "nyc-load"))
+    return analytics.period_means(spark.read.parquet(paths["nyc_fact_detail"]))
+
+
 def nyc_incident_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     paths = load_nyc(spark, records(spark, data_dir), out or new_workspace(spark, "nyc-load"))
     return read_stored(spark, paths["nyc_fires"], schemas.NYC_FIRES)
@@ -318,3 +324,48 @@ def nyc_fires_upsert(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.parquet(path).select(
         "starfire_incident_id", "last_seq", "date", "time", "response_time", "incident_borough"
     )
+
+
+def response_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of response_time = a[period] + b[borough].
+
+    b is 0 for the first borough name in binary order and there is no other
+    intercept. Spark reduces the facts to one row per (period, borough) cell
+    (count and exact sum), which is all the normal equations need; the
+    system has one unknown per period and per borough and is solved on the
+    driver. A design without a unique solution fails the job.
+    """
+    import numpy as np
+
+    facts = analytics.with_period(clean.nyc_facts(records(spark, data_dir), ["incident_borough"]))
+    cells = (
+        facts.where(F.col("incident_borough").isNotNull())
+        .groupBy("period", "incident_borough")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.round(F.col("response_time") * 100).cast("long")).alias("h"))
+        .collect()
+    )
+    periods = sorted({r["period"] for r in cells})
+    boroughs = sorted({r["incident_borough"] for r in cells})
+    if not cells:
+        raise ValueError("no facts with a borough to fit")
+    free = boroughs[1:]
+    index = {("period", p): i for i, p in enumerate(periods)}
+    index.update({("borough", b): len(periods) + i for i, b in enumerate(free)})
+    k = len(index)
+    xtx = np.zeros((k, k))
+    xty = np.zeros(k)
+    for r in cells:
+        cols = [index[("period", r["period"])]]
+        if ("borough", r["incident_borough"]) in index:
+            cols.append(index[("borough", r["incident_borough"])])
+        for i in cols:
+            xty[i] += r["h"] / 100.0
+            for j in cols:
+                xtx[i, j] += r["n"]
+    if np.linalg.matrix_rank(xtx) < k:
+        raise ValueError("the additive model has no unique solution for these facts")
+    coef = np.linalg.solve(xtx, xty)
+    out = [("period", p, float(coef[index[("period", p)]])) for p in periods]
+    out.append(("borough", boroughs[0], 0.0))
+    out += [("borough", b, float(coef[index[("borough", b)]])) for b in free]
+    return spark.createDataFrame(out, "term string, level string, coefficient double")
