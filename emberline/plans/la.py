@@ -16,8 +16,14 @@ from emberline.session import new_workspace
 from emberline.sources import report_files, schemas
 from emberline.sources.tables import append, max_or_zero, read_landed, read_stored
 
-CREATED = F.col(clean.CREATED)
-ON_SCENE = F.col(clean.ON_SCENE)
+
+
+def _created():
+    return F.col(clean.CREATED)
+
+
+def _on_scene():
+    return F.col(clean.ON_SCENE)
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,19 +52,19 @@ def fact_columns(df: DataFrame) -> DataFrame:
 # ---- scalar views ------------------------------------------------------------------
 
 def parse_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records(spark, data_dir).select("seq", clock_micros(CREATED).alias("creation_us"))
+    return records(spark, data_dir).select("seq", clock_micros(_created()).alias("creation_us"))
 
 
 def format_clock_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records(spark, data_dir).select("seq", format_clock(CREATED).alias("hhmm"))
+    return records(spark, data_dir).select("seq", format_clock(_created()).alias("hhmm"))
 
 
 def clock_diff_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records(spark, data_dir).select("seq", clock_diff_minutes(CREATED, ON_SCENE).alias("diff_minutes"))
+    return records(spark, data_dir).select("seq", clock_diff_minutes(_created(), _on_scene()).alias("diff_minutes"))
 
 
 def round_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    diff = clock_diff_minutes(CREATED, ON_SCENE)
+    diff = clock_diff_minutes(_created(), _on_scene())
     return records(spark, data_dir).where(diff.isNotNull()).select("seq", round2(diff).alias("rounded"))
 
 

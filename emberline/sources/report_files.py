@@ -43,7 +43,7 @@ def append_to_report(spark: SparkSession, lines: DataFrame, path: str) -> None:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, line) of the whole report, in order."""
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     lines = files.select(
         BATCH, F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("_pos", "line")
     )

@@ -18,17 +18,24 @@ from pyspark.sql import functions as F
 
 from emberline.functions.numbers import hundredths
 from emberline.sources.schemas import TABLE_SCHEMAS
-from emberline.sources.tables import path_exists, table_path
+from emberline.sources.tables import is_directory, path_exists, table_path
 
 BATCH = "batch_id"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A landed table read as a stream of its files, under its declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", table_path("", name).lstrip("/"))
+    """A landed table read as a stream of its files, under its declared schema.
+
+    A table stored as a folder streams the files arriving in that folder; a
+    table stored as a single file is picked out of its data folder by name.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(data_dir)
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
