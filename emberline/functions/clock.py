@@ -12,30 +12,29 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 
-def _part(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, CLOCK_TEXT, i).try_cast("long")
-
-
-def _valid(c: Column) -> Column:
-    return c.rlike(CLOCK_TEXT) & (_part(c, 1) <= 23) & (_part(c, 2) <= 59) & (_part(c, 3) <= 59)
-
-
 def clock_micros(c: Column) -> Column:
-    """Microseconds after midnight of a valid reading, else null."""
-    frac = F.rpad(F.regexp_extract(c, CLOCK_TEXT, 4), 6, "0").try_cast("long")
-    us = ((_part(c, 1) * 60 + _part(c, 2)) * 60 + _part(c, 3)) * 1_000_000 + frac
-    return F.when(_valid(c), us)
+    """Microseconds after midnight of a valid reading, else null.
+
+    One pattern match validates the shape; one split yields the fields.
+    """
+    p = F.split(c, r"[:.]")
+    h, m, sec = (F.get(p, i).try_cast("long") for i in range(3))
+    frac = F.rpad(F.get(p, 3), 6, "0").try_cast("long")
+    valid = c.rlike(CLOCK_TEXT) & (h <= 23) & (m <= 59) & (sec <= 59)
+    return F.when(valid, ((h * 60 + m) * 60 + sec) * 1_000_000 + frac)
 
 
 def format_clock(c: Column) -> Column:
     """Zero-padded 'HH:MM' of a valid reading, else null; seconds dropped."""
-    return F.when(_valid(c), F.format_string("%02d:%02d", _part(c, 1), _part(c, 2)))
+    return micros_to_hhmm(clock_micros(c))
 
 
 def micros_to_hhmm(us: Column) -> Column:
-    """'HH:MM' of microseconds after midnight."""
+    """'HH:MM' of microseconds after midnight (null stays null)."""
     minutes = F.floor(us / MICROS_PER_MINUTE)
-    return F.format_string("%02d:%02d", F.floor(minutes / 60), minutes % 60)
+    hh = F.lpad(F.floor(minutes / 60).cast("string"), 2, "0")
+    mm = F.lpad((minutes % 60).cast("string"), 2, "0")
+    return F.concat(hh, F.lit(":"), mm)
 
 
 def clock_diff_minutes(start: Column, end: Column, wrap_midnight: bool = False) -> Column:
@@ -44,7 +43,12 @@ def clock_diff_minutes(start: Column, end: Column, wrap_midnight: bool = False)
     With wrap_midnight a negative difference is read as crossing into the
     next day and gets one day added.
     """
-    d = clock_micros(end) - clock_micros(start)
+    return micros_diff_minutes(clock_micros(start), clock_micros(end), wrap_midnight)
+
+
+def micros_diff_minutes(start_us: Column, end_us: Column, wrap_midnight: bool = False) -> Column:
+    """clock_diff_minutes over readings already parsed to microseconds."""
+    d = end_us - start_us
     if wrap_midnight:
         d = F.when(d < 0, d + MICROS_PER_DAY).otherwise(d)
     return d / F.lit(float(MICROS_PER_MINUTE))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import MICROS_PER_DAY, clock_micros, micros_to_hhmm
+from emberline.functions.clock import MICROS_PER_DAY, micros_to_hhmm
 from emberline.functions.text import period_bucket
 from emberline.operators import analytics, clean
 from emberline.plans import la, nyc
@@ -67,9 +67,9 @@ def city_period_comparison(spark: SparkSession, data_dir: str, offset_minutes: i
     """
     nyc_means = analytics.period_means(clean.nyc_facts(nyc.records(spark, data_dir)))
     la_recs = la.records(spark, data_dir)
-    la_facts = clean.la_facts(la_recs, [clean.CREATED], wrap_midnight=True)
+    la_facts = clean.la_facts(la_recs, [clean.CREATED_US], wrap_midnight=True)
     if offset_minutes:
-        shifted = F.pmod(clock_micros(F.col(clean.CREATED)) + F.lit(offset_minutes * 60_000_000), F.lit(MICROS_PER_DAY))
+        shifted = F.pmod(F.col(clean.CREATED_US) + F.lit(offset_minutes * 60_000_000), F.lit(MICROS_PER_DAY))
         la_facts = la_facts.withColumn("time", micros_to_hhmm(shifted))
     return _compare(nyc_means, analytics.period_means(la_facts))
 
@@ -84,9 +84,9 @@ def city_comparison_local_time(spark: SparkSession, data_dir: str, la_zone: str
     fact counts, per two-hour local period.
     """
     nyc_facts = clean.nyc_facts(nyc.records(spark, data_dir))
-    la_facts = clean.la_facts(la.records(spark, data_dir), [clean.CREATED, "fetched_at"], wrap_midnight=True)
+    la_facts = clean.la_facts(la.records(spark, data_dir), [clean.CREATED_US, "fetched_at"], wrap_midnight=True)
     midnight = F.col("fetched_at").cast("date").cast("timestamp_ntz")
-    gmt = F.timestamp_add("MICROSECOND", clock_micros(F.col(clean.CREATED)), midnight)
+    gmt = F.timestamp_add("MICROSECOND", F.col(clean.CREATED_US), midnight)
     local = F.convert_timezone(F.lit("UTC"), F.lit(la_zone), gmt)
     la_local = la_facts.withColumn("time", F.date_format(local, "HH:mm"))
 

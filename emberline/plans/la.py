@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import clock_diff_minutes, clock_micros, format_clock
+from emberline.functions.clock import clock_diff_minutes, clock_micros, format_clock, micros_diff_minutes
 from emberline.functions.numbers import round2
 from emberline.operators import analytics, clean
 from emberline.operators import reports as rep
@@ -161,3 +161,19 @@ def la_fires_merge(spark: SparkSession, data_dir: str, out: str | None = None) -
     path = f"{out or new_workspace(spark, 'la-merge')}/la_fires_by_unit"
     upsert(spark, keep_latest(facts, keys, "first_seq", largest=False), path, keys, "first_seq", largest=False)
     return spark.read.parquet(path).select(*keys, "first_seq", "time", "response_time")
+
+
+def response_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dispatching station: accepted units, mean wrapped response time,
+    and how many clock pairs crossed midnight.
+
+    One station can dispatch a large share of all units; the aggregate is
+    combined map-side, so it shuffles one row per station per task.
+    """
+    parsed = clean.la_parsed(records(spark, data_dir)).where(clean.la_accepted())
+    start, end = F.col(clean.CREATED_US), F.col(clean.ON_SCENE_US)
+    return parsed.groupBy("station").agg(
+        F.count(F.lit(1)).alias("units"),
+        analytics.mean_of_rounded(round2(micros_diff_minutes(start, end, True))).alias("avg_response_time"),
+        F.count(F.when(end < start, 1)).alias("midnight_crossings"),
+    )

@@ -369,3 +369,25 @@ def response_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out.append(("borough", boroughs[0], 0.0))
     out += [("borough", b, float(coef[index[("borough", b)]])) for b in free]
     return spark.createDataFrame(out, "term string, level string, coefficient double")
+
+
+def landing_delay(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
+    """How late NYC records land, per month of the incident.
+
+    For each incident month (first seven characters of incident_datetime):
+    records, those landed more than `late_days` days after the incident
+    (late rows that a stream must still accept), and the largest delay in
+    whole days. Records whose incident time does not parse form a null month.
+    """
+    recs = records(spark, data_dir)
+    called = F.try_to_timestamp(F.col("incident_datetime"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))
+    delay = F.date_diff(F.to_date("fetched_at"), F.to_date(called))
+    return (
+        recs.select(F.when(called.isNotNull(), F.substring("incident_datetime", 1, 7)).alias("month"), delay.alias("_d"))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("_d") > late_days, 1)).alias("late_records"),
+            F.max("_d").cast("long").alias("max_delay_days"),
+        )
+    )

@@ -310,6 +310,22 @@ APPROX_DISTINCT_INCIDENTS = f"""with {NYC_FACTS}
 select incident_borough as neighborhood, count(*) as fires, count(distinct starfire_incident_id) as incidents
 from nyc_facts where incident_borough is not null group by 1"""
 
+RESPONSE_BY_STATION_LA = f"""with parsed as (
+  select station, {_clock_us('incident_creation_time_gmt')} as s, {_clock_us('on_scene_time_gmt')} as e from la_incidents
+)
+select station, count(*) as units,
+       avg({_round2("(case when e < s then e - s + 86400000000 else e - s end) / 60000000.0")}) as avg_response_time,
+       count(*) filter (where e < s) as midnight_crossings
+from parsed where s is not null and e is not null group by 1"""
+
+LANDING_DELAY_NYC = """with r as (
+  select try_strptime(incident_datetime, '%Y-%m-%dT%H:%M:%S.%g') as called, incident_datetime, fetched_at from nyc_incidents
+)
+select case when called is not null then substr(incident_datetime, 1, 7) end as month, count(*) as records,
+       count(*) filter (where date_diff('day', cast(called as date), cast(fetched_at as date)) > 30) as late_records,
+       max(date_diff('day', cast(called as date), cast(fetched_at as date))) as max_delay_days
+from r group by 1"""
+
 BY_QUERY: dict[str, str] = {
     "avg_response_by_period_nyc": NYC_PERIOD_MEANS,
     "avg_response_by_period_la": LA_PERIOD_MEANS,
@@ -363,6 +379,8 @@ BY_QUERY: dict[str, str] = {
     "period_series": PERIOD_SERIES,
     "neighborhood_series": NEIGHBORHOOD_SERIES,
     "format_report_line": FORMAT_REPORT_LINE,
+    "response_by_station_la": RESPONSE_BY_STATION_LA,
+    "landing_delay_nyc": LANDING_DELAY_NYC,
 }
 
 # Exact counts stated for a job whose distinct counts are approximate.

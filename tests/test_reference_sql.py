@@ -58,6 +58,8 @@ JOBS = {
     "period_series": nyc.period_series,
     "neighborhood_series": nyc.neighborhood_series,
     "format_report_line": nyc.format_report_line,
+    "response_by_station_la": la.response_by_station,
+    "landing_delay_nyc": nyc.landing_delay,
 }
 
 
