@@ -28,6 +28,16 @@ def borough_first_seen(records: DataFrame) -> DataFrame:
     )
 
 
+def dimension_from_candidates(candidates: DataFrame) -> DataFrame:
+    """The dimension from already selected candidate rows (seq, incident_borough)."""
+    first = (
+        candidates.where(F.col(BOROUGH).isNotNull())
+        .groupBy(F.col(BOROUGH).alias("neighborhood"))
+        .agg(F.min("seq").alias("first_seq"))
+    )
+    return number_rows(first, ["first_seq"], "neighborhood_id").select("neighborhood_id", "neighborhood")
+
+
 def dimension_first_seen(records: DataFrame) -> DataFrame:
     """Distinct candidate borough names numbered 1..K by first appearance."""
     first = borough_first_seen(records)
@@ -135,3 +145,20 @@ def fires_per_member(dim: DataFrame, facts: DataFrame) -> DataFrame:
     return dim.join(per, "neighborhood", "left").select(
         "neighborhood", F.coalesce("num_fires", F.lit(0)).cast("long").alias("num_fires")
     )
+
+
+def member_fire_counts(records: DataFrame) -> DataFrame:
+    """(neighborhood, num_fires) for every dimension member in one aggregation.
+
+    Members are the distinct non-null borough names of candidate records and
+    facts are a subset of candidates, so one pass over the candidates yields
+    both the member list and each member's fact count (0 when none).
+    """
+    from emberline.operators.clean import nyc_parsed, nyc_reject_reason
+
+    return (
+        nyc_parsed(records)
+        .where(F.col(BOROUGH).isNotNull())
+        .groupBy(F.col(BOROUGH).alias("neighborhood"))
+        .agg(F.count(F.when(nyc_reject_reason().isNull(), 1)).alias("num_fires"))
+    )

@@ -71,6 +71,18 @@ def number_lines(sections: DataFrame, start: int = 1) -> DataFrame:
     )
 
 
+def with_section_numbers(lines: DataFrame) -> DataFrame:
+    """(line_no, section_no, line) of a rendered report read back.
+
+    Every section after the first starts with its one empty line and no
+    value line is empty, so a line's section is one more than the empty
+    lines up to it.
+    """
+    upto = Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    blank = F.when(F.col("line") == "", 1).otherwise(0)
+    return lines.select("line_no", (F.sum(blank).over(upto) + 1).cast("int").alias("section_no"), "line")
+
+
 # ---- reading saved report bodies ---------------------------------------------
 
 def report_lines(reports: DataFrame, body: str = "body") -> DataFrame:

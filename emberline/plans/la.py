@@ -14,7 +14,7 @@ from emberline.operators.merge import keep_latest, upsert
 from emberline.plans.nyc import write_rejects
 from emberline.session import new_workspace
 from emberline.sources import report_files, schemas
-from emberline.sources.tables import append, max_or_zero, read_landed, read_stored
+from emberline.sources.tables import append, max_or_zero, overwrite, read_landed, read_stored
 
 
 
@@ -104,19 +104,27 @@ def la_section(means: DataFrame) -> DataFrame:
 def load_la(spark: SparkSession, recs: DataFrame, out: str, limit: int | None = None) -> DataFrame:
     """Append accepted LA rows to la_fires under `out`; returns the appended rows.
 
-    fire_id continues from the largest id already stored (0 when empty).
-    Rejected rows are stored with their reason and the LA period means of
-    the whole stored table are appended to the report.
+    The records (or, with a limit, the first n in seq order) are read once
+    and classified into a staged table; fire_id continues from the largest id
+    already stored (0 when empty). Rejected rows are stored with their reason
+    and the LA period means of the whole stored table are appended to the
+    report.
     """
     target = f"{out}/la_fires"
     stored = read_stored(spark, target, schemas.LA_FIRES)
     offset = max_or_zero(stored, "fire_id")
-    new = fact_columns(numbered_facts(recs, start=offset + 1, limit=limit))
-    append(new, target)
-    if limit is None:
-        write_rejects(clean.la_rejects(recs), f"{out}/rejects")
-    else:
-        write_rejects(clean.la_rejects(recs.orderBy("seq").limit(limit)), f"{out}/rejects")
+    scanned = recs.orderBy("seq").limit(limit) if limit is not None else recs
+    parsed = clean.la_parsed(scanned)
+    staged_path = f"{out}/la_candidates"
+    overwrite(
+        parsed.select("seq", clean.la_reject_reason().alias("reason"), *clean.la_fact_columns()),
+        staged_path,
+    )
+    staged = spark.read.parquet(staged_path)
+    facts = staged.where(F.col("reason").isNull()).drop("reason")
+    numbered = number_small(facts, ["seq"], "fire_id", offset + 1) if limit is not None else number_rows(facts, ["seq"], "fire_id", offset + 1)
+    append(fact_columns(numbered), target)
+    write_rejects(staged.where(F.col("reason").isNotNull()).select(F.lit(clean.LA).alias("city"), "seq", "reason"), f"{out}/rejects")
     table = spark.read.schema(schemas.LA_FIRES).parquet(target)
     lines = rep.number_lines(la_section(analytics.period_means(table)), start=report_files.line_count(spark, f"{out}/report") + 1)
     report_files.append_to_report(spark, lines, f"{out}/report")

@@ -128,8 +128,8 @@ def left_join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fires_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
-    return model.fires_per_member(model.dimension_first_seen(recs), clean.nyc_facts(recs, ["incident_borough"]))
+    """Facts per borough member, 0 for members without one (a count, titled an average)."""
+    return model.member_fire_counts(records(spark, data_dir))
 
 
 def fires_per_neighborhood_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,18 +271,29 @@ def write_rejects(df: DataFrame, path: str) -> None:
 def load_nyc(spark: SparkSession, recs: DataFrame, out: str) -> dict[str, str]:
     """Load NYC records into the stored tables under `out` and start the report.
 
+    The landed records are read once: every candidate is classified (fact or
+    reject reason, with its fact columns) into a narrow staged table, and the
+    facts, dimension, bridge, rejects, counts and means all derive from it.
     Writes nyc_fires, neighborhoods and fire_neighborhood (replacing earlier
     contents), the rejected rows with their reason, and a fresh report with
     the borough counts and NYC period means. A rerun leaves the same tables.
     """
-    paths = {t: f"{out}/{t}" for t in ("nyc_fact_detail", "nyc_fires", "neighborhoods", "fire_neighborhood", "rejects", "report")}
-    overwrite(numbered_facts(recs, DETAIL_KEEP), paths["nyc_fact_detail"])
+    names = ("nyc_candidates", "nyc_fact_detail", "nyc_fires", "neighborhoods", "fire_neighborhood", "rejects", "report")
+    paths = {t: f"{out}/{t}" for t in names}
+    staged = clean.nyc_classified(recs).select("seq", "reason", *clean.nyc_fact_columns(), *DETAIL_KEEP)
+    overwrite(staged, paths["nyc_candidates"])
+    candidates = spark.read.parquet(paths["nyc_candidates"])
+    facts = candidates.where(F.col("reason").isNull()).drop("reason")
+    overwrite(number_rows(facts, ["seq"], "fire_id"), paths["nyc_fact_detail"])
     detail = spark.read.parquet(paths["nyc_fact_detail"])
     overwrite(fact_columns(detail), paths["nyc_fires"])
-    overwrite(model.dimension_first_seen(recs), paths["neighborhoods"])
+    overwrite(model.dimension_from_candidates(candidates), paths["neighborhoods"])
     dim = read_stored(spark, paths["neighborhoods"], schemas.NEIGHBORHOODS)
     overwrite(model.bridge_lookup(detail, dim), paths["fire_neighborhood"])
-    write_rejects(clean.nyc_rejects(recs), paths["rejects"])
+    write_rejects(
+        candidates.where(F.col("reason").isNotNull()).select(F.lit(clean.NYC).alias("city"), "seq", "reason"),
+        paths["rejects"],
+    )
     counts = model.fires_per_member(dim, detail)
     means = analytics.period_means(detail)
     report_files.start_report(rep.number_lines(report_sections_nyc(counts, means)), paths["report"])

@@ -24,8 +24,7 @@ def fire_report_build(spark: SparkSession, data_dir: str, out: str | None = None
     lines = rep.number_lines(_sections(spark, data_dir))
     path = f"{out or new_workspace(spark, 'report')}/report"
     report_files.start_report(lines, path)
-    back = report_files.read_report(spark, path)
-    return back.join(lines.select("line_no", "section_no"), "line_no").select("line_no", "section_no", "line")
+    return rep.with_section_numbers(report_files.read_report(spark, path))
 
 
 def report_overwrite(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -28,6 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rsplit("/", 1)[0]
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the driver and all executors")
+        # A local session (a test) has no shared folder; its own temporary one serves.
         root = tempfile.mkdtemp(prefix="emberline-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -60,3 +60,16 @@ def test_write_then_append(spark, scratch):
         "Average response time per 2-hour period in LA:\n00:00 - 01:59: -1435.00 minutes\n02:00 - 03:59: 2.67 minutes\n"
     )
     assert [r.line_no for r in report_files.read_report(spark, path).collect()] == list(range(1, 8))
+
+
+def test_fire_report_build_sections(spark, data_root, scratch):
+    from emberline.plans import reports
+
+    got = reports.fire_report_build(spark, f"{data_root}/sf0.001", scratch).orderBy("line_no").collect()
+    titles = {r.line: r.section_no for r in got if r.line.startswith("Average ")}
+    assert titles == {rep.COUNTS_TITLE: 1, rep.NYC_TITLE: 2, rep.LA_TITLE: 3}
+    assert [r.line_no for r in got] == list(range(1, len(got) + 1))
+    blanks = [r for r in got if r.line == ""]
+    assert [r.section_no for r in blanks] == [2, 3]
+    text = "".join(r.value for r in spark.read.text(f"{scratch}/report", wholetext=True).collect())
+    assert text == "\n".join(r.line for r in got) + "\n"
