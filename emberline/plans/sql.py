@@ -326,6 +326,91 @@ select case when called is not null then substr(incident_datetime, 1, 7) end as
        max(date_diff('day', cast(called as date), cast(fetched_at as date))) as max_delay_days
 from r group by 1"""
 
+REPORT_LINES = """report_lines as (
+  select report_id, unnest(range(1, len(parts) + 1)) as line_no, regexp_replace(unnest(parts), '\r$', '') as line
+  from (select report_id, string_split(body, chr(10)) as parts from saved_reports)
+)"""
+
+COUNT_ROWS = f"""{REPORT_LINES}, count_marked as (
+  select *, min(case when contains(line, 'Average number of fires per neighborhood') then line_no end)
+              over (partition by report_id) as s
+  from report_lines
+), count_bounded as (
+  select *, min(case when contains(line, 'Average response time per 2-hour period') and line_no > s then line_no end)
+              over (partition by report_id) as e
+  from count_marked
+), count_lines as (
+  select report_id, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') as t
+  from count_bounded where line_no > s and (e is null or line_no < e)
+), count_rows as (
+  select report_id, cast(line_no as integer) as line_no, split_part(t, ': ', 1) as neighborhood,
+         case when regexp_matches(substr(t, strpos(t, ': ') + 2), '^[+-]?[0-9]+$')
+              then try_cast(substr(t, strpos(t, ': ') + 2) as bigint) end as num_fires
+  from count_lines where strpos(t, ': ') > 0
+)"""
+
+PERIOD_ROWS = f"""period_headed as (
+  select *, last_value(case when contains(line, 'Average ') then line end ignore nulls)
+              over (partition by report_id order by line_no rows between unbounded preceding and 1 preceding) as heading
+  from report_lines
+), period_lines as (
+  select report_id, line_no, line,
+         case when contains(heading, 'Average response time per 2-hour period in NYC') then 'NYC'
+              when contains(heading, 'Average response time per 2-hour period in LA') then 'LA' end as city,
+         regexp_replace(line, '^\\s+|\\s+$', '', 'g') as t
+  from period_headed
+), period_split as (
+  select *, length(t) - strpos(reverse(t), ' :') as cut from period_lines
+  where city is not null and not contains(line, 'Average ') and strpos(t, ': ') > 0
+), period_rows as (
+  select report_id, cast(line_no as integer) as line_no, city, substr(t, 1, cut - 1) as period,
+         {_decimal("regexp_replace(substr(t, cut + 2), ' minutes$', '')")} as avg_minutes
+  from period_split
+)"""
+
+REPORT_SECTION_SCAN = f"with {COUNT_ROWS} select * from count_rows"
+
+REPORT_PERIOD_SCAN = f"with {REPORT_LINES}, {PERIOD_ROWS} select * from period_rows"
+
+REPORT_VALIDATION = f"""with {COUNT_ROWS}, {PERIOD_ROWS},
+c as (select report_id, count(*) as n, count(*) filter (where num_fires is null) as bad from count_rows group by 1),
+p as (select report_id, count(*) as n from period_rows group by 1)
+select r.report_id,
+       contains(body, 'Average number of fires per neighborhood') as has_counts,
+       contains(body, 'Average response time per 2-hour period in NYC') as has_nyc,
+       contains(body, 'Average response time per 2-hour period in LA') as has_la,
+       coalesce(c.n, 0) as count_lines, coalesce(c.bad, 0) as bad_count_lines, coalesce(p.n, 0) as period_lines,
+       ends_with(body, chr(10)) as ends_with_newline
+from saved_reports r left join c on c.report_id = r.report_id left join p on p.report_id = r.report_id"""
+
+
+def _report(sections: str, start: str = "1") -> str:
+    return f"""with {NYC_FACTS}, {NYC_DIM}, {LA_FACTS},
+counts as (select d.neighborhood, count(f.fire_id) as num_fires
+           from nyc_dim d left join nyc_numbered f on f.incident_borough = d.neighborhood group by 1),
+nyc_means as (select {_period('time')} as period, avg(response_time) as m from nyc_facts group by 1),
+la_means as (select {_period('time')} as period, avg(response_time) as m from la_facts group by 1),
+all_lines as (
+  select 1 as section_no, 1 as k, '' as label, 'Average number of fires per neighborhood:' as line
+  union all select 1, 2, neighborhood, neighborhood || ': ' || num_fires from counts
+  union all select 2, 0, '', ''
+  union all select 2, 1, '', 'Average response time per 2-hour period in NYC:'
+  union all select 2, 2, period, period || ': ' || printf('%.2f', m) || ' minutes' from nyc_means
+  union all select 3, 0, '', ''
+  union all select 3, 1, '', 'Average response time per 2-hour period in LA:'
+  union all select 3, 2, period, period || ': ' || printf('%.2f', m) || ' minutes' from la_means
+), numbered as (
+  select cast(row_number() over (order by section_no, k, label) as integer) as line_no, cast(section_no as integer) as section_no, line
+  from all_lines where section_no in ({sections})
+)"""
+
+
+FIRE_REPORT_BUILD = _report("1, 2, 3") + "\nselect line_no, section_no, line from numbered"
+
+REPORT_OVERWRITE = _report("1") + "\nselect line_no, line from numbered"
+
+REPORT_APPEND = _report("1, 2, 3") + "\nselect line_no, line from numbered where section_no > 1"
+
 BY_QUERY: dict[str, str] = {
     "avg_response_by_period_nyc": NYC_PERIOD_MEANS,
     "avg_response_by_period_la": LA_PERIOD_MEANS,
@@ -381,6 +466,12 @@ BY_QUERY: dict[str, str] = {
     "format_report_line": FORMAT_REPORT_LINE,
     "response_by_station_la": RESPONSE_BY_STATION_LA,
     "landing_delay_nyc": LANDING_DELAY_NYC,
+    "report_section_scan": REPORT_SECTION_SCAN,
+    "report_period_scan": REPORT_PERIOD_SCAN,
+    "report_validation": REPORT_VALIDATION,
+    "fire_report_build": FIRE_REPORT_BUILD,
+    "report_overwrite": REPORT_OVERWRITE,
+    "report_append": REPORT_APPEND,
 }
 
 # Exact counts stated for a job whose distinct counts are approximate.
