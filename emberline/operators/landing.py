@@ -54,17 +54,19 @@ def _no_nulls(parsed: Column, city: str) -> Column:
     return ~F.exists(parsed, lambda r: r.isNull())
 
 
-def parsed(pages: DataFrame, city: str, record: T.DataType | None = None) -> DataFrame:
+def parsed(pages: DataFrame, city: str, record: T.DataType | None = None, dedupe: bool = True) -> DataFrame:
     """Files of one city with `parsed` (null unless ok) and `outcome`.
 
     outcome is 'http_error' for a status other than 200, 'empty' for a blank
     body, 'corrupt' when the body is not complete JSON in the city's layout,
-    else 'ok'.
+    else 'ok'. With dedupe=False repeated listing rows stay, for callers that
+    de-duplicate a narrower result instead of shuffling whole bodies.
     """
     record = record or (NYC_BODY_RECORD if city == "nyc" else LA_BODY_RECORD)
     body = F.col("body")
     p = F.from_json(body, layout(city, record))
-    files = unique_files(pages.where(F.col("city") == city)).withColumn("_p", p)
+    files = pages.where(F.col("city") == city)
+    files = (unique_files(files) if dedupe else files).withColumn("_p", p)
     ok_json = F.col("_p").isNotNull() & _whole_array(body) & _no_nulls(F.col("_p"), city)
     outcome = (
         F.when(F.col("http_status") != 200, "http_error")
@@ -77,11 +79,16 @@ def parsed(pages: DataFrame, city: str, record: T.DataType | None = None) -> Dat
     ).drop("_p")
 
 
-def audit(pages: DataFrame) -> DataFrame:
-    """(file_id, city, http_status, outcome, pages, records) for every file."""
+def audit(pages: DataFrame, with_fetch_no: bool = False) -> DataFrame:
+    """(file_id, city, http_status, outcome, pages, records) for every file.
+
+    Bodies are parsed where they are read; only the one-row-per-file results
+    are shuffled to drop repeated listing rows.
+    """
     out = []
+    extra = ["fetch_no"] if with_fetch_no else []
     for city in ("nyc", "la"):
-        f = parsed(pages, city)
+        f = parsed(pages, city, dedupe=False)
         if city == "nyc":
             n_pages = F.when(F.col("outcome") == "ok", F.size("parsed")).otherwise(0)
             n_records = F.when(
@@ -98,16 +105,19 @@ def audit(pages: DataFrame) -> DataFrame:
                 "outcome",
                 n_pages.cast("int").alias("pages"),
                 n_records.cast("long").alias("records"),
-            )
+                *extra,
+            ).dropDuplicates(["file_id"])
         )
     return out[0].unionByName(out[1])
 
 
 def skipped(pages: DataFrame) -> DataFrame:
     """(file_id, city, fetch_no, outcome) of files that contribute no records."""
-    return audit(pages).where(F.col("outcome") != "ok").join(
-        unique_files(pages).select("file_id", "fetch_no"), "file_id"
-    ).select("file_id", "city", "fetch_no", F.col("outcome").alias("reason"))
+    return (
+        audit(pages, with_fetch_no=True)
+        .where(F.col("outcome") != "ok")
+        .select("file_id", "city", "fetch_no", F.col("outcome").alias("reason"))
+    )
 
 
 def nyc_records(pages: DataFrame, record: T.DataType | None = None) -> DataFrame:
