@@ -132,7 +132,7 @@ def fires_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.member_fire_counts(records(spark, data_dir))
 
 
-def fires_per_neighborhood_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def fires_per_neighborhood_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts through the positional bridge: a bridge id with no fact counts nothing."""
     recs = records(spark, data_dir)
     dim = model.dimension_first_seen(recs)

@@ -189,7 +189,7 @@ FIRES_PER_NEIGHBORHOOD = f"""with {NYC_FACTS}, {NYC_DIM}
 select d.neighborhood, count(f.fire_id) as num_fires
 from nyc_dim d left join nyc_numbered f on f.incident_borough = d.neighborhood group by 1"""
 
-FIRES_PER_NEIGHBORHOOD_REFERENCE = f"""with {NYC_FACTS}, {NYC_DIM}, {BRIDGE_POSITIONAL}
+FIRES_PER_NEIGHBORHOOD_POSITIONAL = f"""with {NYC_FACTS}, {NYC_DIM}, {BRIDGE_POSITIONAL}
 select d.neighborhood, count(f.fire_id) as num_fires
 from nyc_dim d left join bridge_pos b on b.neighborhood_id = d.neighborhood_id
 left join nyc_numbered f on f.fire_id = b.fire_id group by 1"""
@@ -443,7 +443,7 @@ BY_QUERY: dict[str, str] = {
     "left_join_chain": LEFT_JOIN_CHAIN,
     "fires_per_neighborhood": FIRES_PER_NEIGHBORHOOD,
     "streaming_borough_counts": FIRES_PER_NEIGHBORHOOD,
-    "fires_per_neighborhood_reference": FIRES_PER_NEIGHBORHOOD_REFERENCE,
+    "fires_per_neighborhood_reference": FIRES_PER_NEIGHBORHOOD_POSITIONAL,
     "bridge_orphans": BRIDGE_ORPHANS,
     "response_by_borough_and_period": RESPONSE_BY_BOROUGH_AND_PERIOD,
     "fires_per_day_by_borough": FIRES_PER_DAY_BY_BOROUGH,

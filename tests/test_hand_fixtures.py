@@ -38,8 +38,8 @@ def test_bridges_and_counts(spark):
     counts = dict(model.count_per_member(dim, model.left_join_chain(dim, lookup, facts)).collect())
     assert counts == {"BRONX": 2, "BROOKLYN": 1, "MANHATTAN": 0, "QUEENS": 1}
     assert dict(model.fires_per_member(dim, facts).collect()) == counts
-    reference = dict(model.count_per_member(dim, model.left_join_chain(dim, positional, facts)).collect())
-    assert reference == {"BRONX": 1, "BROOKLYN": 1, "MANHATTAN": 1, "QUEENS": 0}
+    positional_counts = dict(model.count_per_member(dim, model.left_join_chain(dim, positional, facts)).collect())
+    assert positional_counts == {"BRONX": 1, "BROOKLYN": 1, "MANHATTAN": 1, "QUEENS": 0}
 
 
 def test_null_borough_keeps_fact_but_adds_no_member(spark):

@@ -37,7 +37,7 @@ JOBS = {
     "left_join_chain": nyc.left_join_chain,
     "fires_per_neighborhood": nyc.fires_per_neighborhood,
     "streaming_borough_counts": streams.streaming_borough_counts,
-    "fires_per_neighborhood_reference": nyc.fires_per_neighborhood_reference,
+    "fires_per_neighborhood_reference": nyc.fires_per_neighborhood_positional,
     "bridge_orphans": nyc.bridge_orphans,
     "response_by_borough_and_period": nyc.response_by_borough_and_period,
     "fires_per_day_by_borough": nyc.fires_per_day_by_borough,
