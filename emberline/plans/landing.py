@@ -13,6 +13,9 @@ from emberline.sources.schemas import LA_BODY_RECORD, NYC_BODY_RECORD
 from emberline.sources.tables import max_or_zero, path_exists, read_landed
 
 
+PAGE_INDEX = "page_no long, fetch_no long, records long"
+
+
 def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "feed_pages")
 
@@ -66,16 +69,25 @@ def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_append_page(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append every NYC response page to the landing folder, page_no continuing.
 
-    Pages are stored as JSON Lines partitioned by page_no and only ever
-    added; an empty page takes a number but leaves no file.
+    Records are stored as JSON Lines with page_no and pos as columns, in page
+    order within each file; files are only ever added, never rewritten. A
+    page index beside them (`_pages`, one row per page with its record
+    count) remembers empty pages too, so numbering continues after the last
+    landed page even when that page held no records.
     """
     path = f"{out or new_workspace(spark, 'landing')}/nyc_landing"
+    index = f"{path}/_pages"
     first = 0
-    if path_exists(spark, path):
-        first = max_or_zero(read_landing_or_empty(spark, path, NYC_BODY_RECORD), "page_no") + 1
+    if path_exists(spark, index):
+        first = max_or_zero(spark.read.schema(PAGE_INDEX).json(index), "page_no") + 1
+    files = landing.nyc_files_with_offsets(feed_pages(spark, data_dir))
+    pages = files.select("fetch_no", "first_page", F.posexplode("parsed").alias("page", "_recs")).select(
+        (F.col("first_page") + F.col("page") + first).alias("page_no"), "fetch_no", F.size("_recs").alias("records")
+    )
     flat = landing.flattened_pages(feed_pages(spark, data_dir))
     new = flat.select((F.col("page_no") + first).alias("page_no"), "pos", "seq", "rec.*")
-    new.write.mode("append").partitionBy("page_no").json(path)
+    new.sortWithinPartitions("page_no", "pos").write.mode("append").json(path)
+    pages.write.mode("append").json(index)
     back = read_landing_or_empty(spark, path, NYC_BODY_RECORD)
     return back.select("page_no", "pos", "starfire_incident_id")
 
@@ -88,6 +100,6 @@ def landing_append_records(spark: SparkSession, data_dir: str, out: str | None =
         start = max_or_zero(read_landing_or_empty(spark, path, LA_BODY_RECORD), "seq") + 1
     recs = landing.la_records(feed_pages(spark, data_dir), LA_BODY_RECORD)
     numbered = number_rows(recs, ["fetch_no", "pos"], "seq", start=start, bucket=F.floor(F.col("fetch_no") / (1 << 16)))
-    numbered.select("seq", "rec.*").write.mode("append").json(path)
+    numbered.select("seq", "rec.*").sortWithinPartitions("seq").write.mode("append").json(path)
     back = read_landing_or_empty(spark, path, LA_BODY_RECORD)
     return back.select("seq", "incident_creation_time_gmt", "on_scene_time_gmt")

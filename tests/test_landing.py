@@ -150,6 +150,17 @@ def test_landing_appends_continue_numbering(spark, data_root, scratch):
     both = landing_jobs.landing_append_records(spark, data_dir, scratch)
     seqs = sorted(r.seq for r in both.collect())
     assert seqs == list(range(2 * first))
-    pages_once = landing_jobs.landing_append_page(spark, data_dir, scratch + "/p").select("page_no").distinct().count()
-    pages_twice = landing_jobs.landing_append_page(spark, data_dir, scratch + "/p").select("page_no").distinct().count()
-    assert pages_twice == 2 * pages_once
+    once = landing_jobs.landing_append_page(spark, data_dir, scratch + "/p").collect()
+    index = spark.read.json(scratch + "/p/nyc_landing/_pages")
+    n_pages = index.count()
+    twice = landing_jobs.landing_append_page(spark, data_dir, scratch + "/p").collect()
+    assert len(twice) == 2 * len(once)
+    assert sorted((r.page_no + n_pages, r.pos) for r in once) == sorted((r.page_no, r.pos) for r in twice if r.page_no >= n_pages)
+
+
+def test_page_offsets_count_empty_pages(spark, scratch):
+    pages = invented_pages(spark)
+    from emberline.operators import landing as ops
+
+    files = ops.nyc_files_with_offsets(pages)
+    assert sorted((r.file_id, r.first_page) for r in files.collect()) == [(1, 0), (7, 3)]
