@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.numbers import mean_of_rounded
-
-__all__ = ["mean_of_rounded", "period_means", "grouped_counts_means", "nearest_rank_quantiles", "with_period"]
 from emberline.functions.text import period_bucket
 
 

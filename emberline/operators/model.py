@@ -21,10 +21,7 @@ def borough_first_seen(records: DataFrame) -> DataFrame:
     return (
         records.where(nyc_is_candidate() & F.col(BOROUGH).isNotNull())
         .groupBy(F.col(BOROUGH).alias("neighborhood"))
-        .agg(
-            F.min("seq").alias("first_seq"),
-            F.min_by("page_no", "seq").alias("first_page") if "page_no" in records.columns else F.lit(None).alias("first_page"),
-        )
+        .agg(F.min("seq").alias("first_seq"), F.min_by("page_no", "seq").alias("first_page"))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.clock import clock_diff_minutes, clock_micros, format_clock, micros_diff_minutes
-from emberline.functions.numbers import round2
+from emberline.functions.numbers import mean_of_rounded, round2
 from emberline.operators import analytics, clean
 from emberline.operators import reports as rep
 from emberline.operators.keys import number_rows, number_small
@@ -182,6 +182,6 @@ def response_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = F.col(clean.CREATED_US), F.col(clean.ON_SCENE_US)
     return parsed.groupBy("station").agg(
         F.count(F.lit(1)).alias("units"),
-        analytics.mean_of_rounded(round2(micros_diff_minutes(start, end, True))).alias("avg_response_time"),
+        mean_of_rounded(round2(micros_diff_minutes(start, end, True))).alias("avg_response_time"),
         F.count(F.when(end < start, 1)).alias("midnight_crossings"),
     )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.numbers import decimal_value, mean_of_rounded
+from emberline.functions.numbers import decimal_value
 from emberline.functions.text import iso_date_part, iso_time_part, period_bucket
 from emberline.operators import analytics, clean, model
 from emberline.operators import reports as rep

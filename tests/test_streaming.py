@@ -1,7 +1,5 @@
 """Streaming loads: each record once across batches, stops and restarts."""
 
-import shutil
-
 from pyspark.sql import functions as F
 
 from emberline.plans import la, nyc, streams
