@@ -411,6 +411,101 @@ REPORT_OVERWRITE = _report("1") + "\nselect line_no, line from numbered"
 
 REPORT_APPEND = _report("1, 2, 3") + "\nselect line_no, line from numbered where section_no > 1"
 
+LANDED_FILES = """landed_files as (
+  select *,
+    case when http_status <> 200 then 'http_error'
+         when body is null or regexp_matches(body, '^\\s*$') then 'empty'
+         when not coalesce(json_valid(body), false) then 'corrupt'
+         when json_type(body) <> 'ARRAY' then 'corrupt'
+         when city = 'nyc' and not coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) = 'ARRAY')), true) then 'corrupt'
+         when city = 'nyc' and not coalesce(list_bool_and(list_transform(json_extract(body, '$[*][*]'), lambda x: json_type(x) = 'OBJECT')), true) then 'corrupt'
+         when city = 'la' and not coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true) then 'corrupt'
+         else 'ok' end as outcome
+  from (select distinct on (file_id) * from feed_pages order by file_id)
+), nyc_pages as (
+  select file_id, fetch_no, unnest(json_extract(body, '$[*]')) as pg,
+         cast(unnest(range(cast(json_array_length(body) as bigint))) as integer) as page
+  from landed_files where outcome = 'ok' and city = 'nyc'
+), nyc_landed as (
+  select file_id, fetch_no, page, unnest(json_extract(pg, '$[*]')) as rec,
+         cast(unnest(range(cast(json_array_length(pg) as bigint))) as integer) as pos
+  from nyc_pages
+), la_landed as (
+  select file_id, fetch_no, unnest(json_extract(body, '$[*]')) as rec,
+         cast(unnest(range(cast(json_array_length(body) as bigint))) as integer) as pos
+  from landed_files where outcome = 'ok' and city = 'la'
+)"""
+
+
+def _fields(names: list[str]) -> str:
+    return ", ".join(f"json_extract_string(rec, '$.{n}') as {n}" for n in names)
+
+
+NYC_LANDED_FIELDS = [
+    "starfire_incident_id",
+    "incident_classification_group",
+    "valid_incident_rspns_time_indc",
+    "first_activation_datetime",
+    "incident_response_seconds_qy",
+    "incident_borough",
+    "zipcode",
+]
+LA_LANDED_FIELDS = ["incident_creation_time_gmt", "on_scene_time_gmt", "unit_type"]
+
+LANDING_FILE_AUDIT = f"""with {LANDED_FILES}
+select file_id, city, http_status, outcome,
+       cast(case when outcome <> 'ok' then 0 when city = 'nyc' then json_array_length(body) else 1 end as integer) as pages,
+       case when outcome <> 'ok' then 0 when city = 'nyc' then coalesce(len(json_extract(body, '$[*][*]')), 0)
+            else json_array_length(body) end as records
+from landed_files"""
+
+SCAN_OR_EMPTY = f"select file_id, records from ({LANDING_FILE_AUDIT})"
+
+NYC_LANDING_INGEST = f"""with {LANDED_FILES}
+select file_id, page, pos, {_fields(NYC_LANDED_FIELDS)} from nyc_landed"""
+
+LA_LANDING_INGEST = f"""with {LANDED_FILES}
+select file_id, pos, {_fields(LA_LANDED_FIELDS)} from la_landed"""
+
+FLAT_PAGES = f"""{LANDED_FILES}, nyc_files as (
+  select file_id, fetch_no,
+         coalesce(sum(json_array_length(body)) over (order by fetch_no, file_id rows between unbounded preceding and 1 preceding), 0) as first_page
+  from landed_files where outcome = 'ok' and city = 'nyc'
+), flat as (
+  select l.*, cast(f.first_page + l.page as bigint) as page_no,
+         row_number() over (order by f.first_page + l.page, l.pos) - 1 as seq
+  from nyc_landed l join nyc_files f using (file_id)
+)"""
+
+FLATTEN_PAGES = f"""with {FLAT_PAGES}
+select page_no, pos, seq, json_extract_string(rec, '$.starfire_incident_id') as starfire_incident_id from flat"""
+
+LANDING_APPEND_PAGE = f"""with {FLAT_PAGES}
+select page_no, pos, json_extract_string(rec, '$.starfire_incident_id') as starfire_incident_id from flat"""
+
+LANDING_APPEND_RECORDS = f"""with {LANDED_FILES}
+select row_number() over (order by fetch_no, pos) - 1 as seq,
+       json_extract_string(rec, '$.incident_creation_time_gmt') as incident_creation_time_gmt,
+       json_extract_string(rec, '$.on_scene_time_gmt') as on_scene_time_gmt
+from la_landed"""
+
+FEED_SCAN_EQUALITY = f"""with {LANDED_FILES}
+select fetch_no, page, pos, {_fields(NYC_LANDED_FIELDS)} from nyc_landed
+where json_extract_string(rec, '$.incident_classification_group') = 'Structural Fires'"""
+
+FEED_SCAN_NOT_NULL = f"""with {LANDED_FILES}
+select fetch_no, pos, {_fields(LA_LANDED_FIELDS)} from la_landed
+where json_extract_string(rec, '$.on_scene_time_gmt') is not null"""
+
+STREAMING_LANDING_FILES = f"""with {LANDED_FILES}, recs as (
+  select {_fields(NYC_LANDED_FIELDS)} from nyc_landed
+), facts as (
+  select {_time_part('first_activation_datetime')} as time,
+         {_round2(_decimal('incident_response_seconds_qy') + ' / 60')} as response_time
+  from recs where {NYC_CANDIDATE} and {NYC_REASON} is null
+)
+select {_period('time')} as period, count(*) as fires, avg(response_time) as avg_response_time from facts group by 1"""
+
 BY_QUERY: dict[str, str] = {
     "avg_response_by_period_nyc": NYC_PERIOD_MEANS,
     "avg_response_by_period_la": LA_PERIOD_MEANS,
@@ -472,6 +567,16 @@ BY_QUERY: dict[str, str] = {
     "fire_report_build": FIRE_REPORT_BUILD,
     "report_overwrite": REPORT_OVERWRITE,
     "report_append": REPORT_APPEND,
+    "landing_file_audit": LANDING_FILE_AUDIT,
+    "scan_or_empty": SCAN_OR_EMPTY,
+    "nyc_landing_ingest": NYC_LANDING_INGEST,
+    "la_landing_ingest": LA_LANDING_INGEST,
+    "flatten_pages": FLATTEN_PAGES,
+    "landing_append_page": LANDING_APPEND_PAGE,
+    "landing_append_records": LANDING_APPEND_RECORDS,
+    "feed_scan_equality": FEED_SCAN_EQUALITY,
+    "feed_scan_not_null": FEED_SCAN_NOT_NULL,
+    "streaming_landing_files": STREAMING_LANDING_FILES,
 }
 
 # Exact counts stated for a job whose distinct counts are approximate.

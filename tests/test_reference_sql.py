@@ -2,7 +2,7 @@
 
 import pytest
 
-from emberline.plans import compare, la, nyc, reports, sql, streams
+from emberline.plans import compare, feed, la, landing, nyc, reports, sql, streams
 from tests.compare import duckdb_result, rows_of, same_rows
 
 JOBS = {
@@ -66,6 +66,16 @@ JOBS = {
     "fire_report_build": reports.fire_report_build,
     "report_overwrite": reports.report_overwrite,
     "report_append": reports.report_append,
+    "landing_file_audit": landing.landing_file_audit,
+    "scan_or_empty": landing.scan_or_empty,
+    "nyc_landing_ingest": landing.nyc_landing_ingest,
+    "la_landing_ingest": landing.la_landing_ingest,
+    "flatten_pages": landing.flatten_pages,
+    "landing_append_page": landing.landing_append_page,
+    "landing_append_records": landing.landing_append_records,
+    "feed_scan_equality": feed.feed_scan_equality,
+    "feed_scan_not_null": feed.feed_scan_not_null,
+    "streaming_landing_files": streams.streaming_landing_files,
 }
 
 
