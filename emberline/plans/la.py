@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.clock import clock_diff_minutes, clock_micros, format_clock, micros_diff_minutes
+from emberline.functions.clock import clock_diff_minutes, clock_micros, format_clock, micros_diff_minutes, micros_to_hhmm
 from emberline.functions.numbers import mean_of_rounded, round2
+from emberline.functions.text import period_bucket
 from emberline.operators import analytics, clean
 from emberline.operators import reports as rep
 from emberline.operators.keys import number_rows, number_small
@@ -185,3 +186,24 @@ def response_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
         mean_of_rounded(round2(micros_diff_minutes(start, end, True))).alias("avg_response_time"),
         F.count(F.when(end < start, 1)).alias("midnight_crossings"),
     )
+
+
+def unit_type_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LA response per unit type and two-hour period.
+
+    units counts accepted unit records, avg_response_time is the mean wrapped
+    duration (rounded per row), midnight_crossings the pairs whose on-scene
+    clock reads earlier than the creation clock. Engines, ambulances and
+    chiefs are dispatched differently, so their means are kept apart.
+    """
+    parsed = clean.la_parsed(records(spark, data_dir)).where(clean.la_accepted())
+    start, end = F.col(clean.CREATED_US), F.col(clean.ON_SCENE_US)
+    return (
+        parsed.withColumn("period", period_bucket(micros_to_hhmm(start)))
+        .groupBy("unit_type", "period")
+        .agg(
+            F.count(F.lit(1)).alias("units"),
+            mean_of_rounded(round2(micros_diff_minutes(start, end, True))).alias("avg_response_time"),
+            F.count(F.when(end < start, 1)).alias("midnight_crossings"),
+        )
+    )

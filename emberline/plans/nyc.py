@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.numbers import decimal_value
+from emberline.functions.numbers import decimal_value, mean_of_rounded, round2
 from emberline.functions.text import iso_date_part, iso_time_part, period_bucket
 from emberline.operators import analytics, clean, model
 from emberline.operators import reports as rep
@@ -402,3 +402,31 @@ def landing_delay(spark: SparkSession, data_dir: str, late_days: int = 30) -> Da
             F.max("_d").cast("long").alias("max_delay_days"),
         )
     )
+
+
+def travel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each NYC response is travel, per borough and period.
+
+    Over facts with a borough: fires; with_travel, the facts whose travel
+    seconds read as a finite number; avg_travel_minutes, their mean travel
+    time rounded per row to two decimals; travel_share, total travel seconds
+    over total response seconds of those facts. A low share points at
+    dispatch delay rather than distance.
+    """
+    facts = clean.nyc_parsed(records(spark, data_dir)).where(
+        clean.nyc_reject_reason().isNull() & F.col("incident_borough").isNotNull()
+    )
+    travel = decimal_value(F.col("incident_travel_tm_seconds_qy"))
+    rows = facts.select(
+        F.col("incident_borough").alias("neighborhood"),
+        period_bucket(iso_time_part(F.col("first_activation_datetime"))).alias("period"),
+        travel.alias("_travel"),
+        F.col(clean.SECONDS).alias("_response"),
+    )
+    with_travel = F.col("_travel").isNotNull()
+    return rows.groupBy("neighborhood", "period").agg(
+        F.count(F.lit(1)).alias("fires"),
+        F.count(F.when(with_travel, 1)).alias("with_travel"),
+        mean_of_rounded(F.when(with_travel, round2(F.col("_travel") / 60))).alias("avg_travel_minutes"),
+        (F.sum(F.when(with_travel, F.col("_travel"))) / F.sum(F.when(with_travel, F.col("_response")))).alias("travel_share"),
+    )

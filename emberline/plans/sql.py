@@ -506,6 +506,25 @@ STREAMING_LANDING_FILES = f"""with {LANDED_FILES}, recs as (
 )
 select {_period('time')} as period, count(*) as fires, avg(response_time) as avg_response_time from facts group by 1"""
 
+TRAVEL_SHARE_NYC = f"""with c as (
+  select incident_borough as neighborhood, {_period(_time_part('first_activation_datetime'))} as period,
+         {_decimal('incident_travel_tm_seconds_qy')} as travel, {_decimal('incident_response_seconds_qy')} as response
+  from nyc_incidents
+  where {NYC_CANDIDATE} and {NYC_REASON} is null and incident_borough is not null
+)
+select neighborhood, period, count(*) as fires, count(travel) as with_travel,
+       avg({_round2('travel / 60')}) as avg_travel_minutes,
+       sum(travel) / sum(case when travel is not null then response end) as travel_share
+from c group by 1, 2"""
+
+UNIT_TYPE_MEANS_LA = f"""with {LA_FACTS}, u as (
+  select f.*, i.unit_type, {_clock_us('i.on_scene_time_gmt')} < {_clock_us('i.incident_creation_time_gmt')} as crossed
+  from la_facts f join la_incidents i using (seq)
+)
+select unit_type, {_period('time')} as period, count(*) as units, avg(wrapped_response_time) as avg_response_time,
+       count(*) filter (where crossed) as midnight_crossings
+from u group by 1, 2"""
+
 BY_QUERY: dict[str, str] = {
     "avg_response_by_period_nyc": NYC_PERIOD_MEANS,
     "avg_response_by_period_la": LA_PERIOD_MEANS,
@@ -577,6 +596,8 @@ BY_QUERY: dict[str, str] = {
     "feed_scan_equality": FEED_SCAN_EQUALITY,
     "feed_scan_not_null": FEED_SCAN_NOT_NULL,
     "streaming_landing_files": STREAMING_LANDING_FILES,
+    "travel_share_nyc": TRAVEL_SHARE_NYC,
+    "unit_type_means_la": UNIT_TYPE_MEANS_LA,
 }
 
 # Exact counts stated for a job whose distinct counts are approximate.

@@ -76,6 +76,8 @@ JOBS = {
     "feed_scan_equality": feed.feed_scan_equality,
     "feed_scan_not_null": feed.feed_scan_not_null,
     "streaming_landing_files": streams.streaming_landing_files,
+    "travel_share_nyc": nyc.travel_share,
+    "unit_type_means_la": la.unit_type_means,
 }
 
 
