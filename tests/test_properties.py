@@ -52,3 +52,25 @@ def test_left_join_chain_keeps_members_without_fires(spark):
     facts = spark.createDataFrame([(10,)], "fire_id long")
     got = sorted(tuple(r) for r in model.left_join_chain(dim, bridge, facts).collect())
     assert got == [(1, "A", 10, 10), (1, "A", 11, None), (2, "B", None, None)]
+
+
+def formatted_plan(df):
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def test_fact_scan_pushes_filters_and_prunes_columns(spark, data_root):
+    plan = formatted_plan(nyc.nyc_fires(spark, f"{data_root}/sf0.001"))
+    assert "PushedFilters: [EqualNullSafe(incident_classification_group,Structural Fires), EqualNullSafe(valid_incident_rspns_time_indc,Y)]" in plan
+    read = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    assert read and all("alarm_box_location" not in line and "incident_borough" not in line for line in read)
+
+
+def test_only_bucket_totals_pass_through_one_partition(spark, data_root):
+    plan = nyc.nyc_fires(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert single
+    for i in single:
+        below = "\n".join(lines[i + 1 : i + 4])
+        assert "HashAggregate(keys=[_bucket" in below, below
