@@ -430,3 +430,17 @@ def travel_share(spark: SparkSession, data_dir: str) -> DataFrame:
         mean_of_rounded(F.when(with_travel, round2(F.col("_travel") / 60))).alias("avg_travel_minutes"),
         (F.sum(F.when(with_travel, F.col("_travel"))) / F.sum(F.when(with_travel, F.col("_response")))).alias("travel_share"),
     )
+
+
+def engines_vs_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NYC response time by the number of engines assigned.
+
+    engines is engines_assigned_quantity read as a whole number (blanks
+    allowed), null when unreadable; one row per value with fires and the
+    mean rounded response_time, to see whether larger alarms get slower
+    first arrivals.
+    """
+    facts = clean.nyc_facts(records(spark, data_dir), ["engines_assigned_quantity"])
+    text = F.regexp_replace(F.col("engines_assigned_quantity"), r"^\s+|\s+$", "")
+    engines = F.when(text.rlike(r"^[0-9]{1,9}$"), text.try_cast("long"))
+    return analytics.grouped_counts_means(facts, [engines.alias("engines")])

@@ -525,6 +525,15 @@ select unit_type, {_period('time')} as period, count(*) as units, avg(wrapped_re
        count(*) filter (where crossed) as midnight_crossings
 from u group by 1, 2"""
 
+ENGINES_VS_RESPONSE_NYC = f"""with e as (
+  select regexp_replace(engines_assigned_quantity, '^\\s+|\\s+$', '', 'g') as t,
+         {_round2(_decimal('incident_response_seconds_qy') + ' / 60')} as response_time
+  from nyc_incidents where {NYC_CANDIDATE} and {NYC_REASON} is null
+)
+select case when regexp_matches(t, '^[0-9]{{1,9}}$') then cast(t as bigint) end as engines,
+       count(*) as fires, avg(response_time) as avg_response_time
+from e group by 1"""
+
 BY_QUERY: dict[str, str] = {
     "avg_response_by_period_nyc": NYC_PERIOD_MEANS,
     "avg_response_by_period_la": LA_PERIOD_MEANS,
@@ -598,6 +607,7 @@ BY_QUERY: dict[str, str] = {
     "streaming_landing_files": STREAMING_LANDING_FILES,
     "travel_share_nyc": TRAVEL_SHARE_NYC,
     "unit_type_means_la": UNIT_TYPE_MEANS_LA,
+    "engines_vs_response_nyc": ENGINES_VS_RESPONSE_NYC,
 }
 
 # Exact counts stated for a job whose distinct counts are approximate.

@@ -78,6 +78,7 @@ JOBS = {
     "streaming_landing_files": streams.streaming_landing_files,
     "travel_share_nyc": nyc.travel_share,
     "unit_type_means_la": la.unit_type_means,
+    "engines_vs_response_nyc": nyc.engines_vs_response,
 }
 
 
