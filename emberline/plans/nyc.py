@@ -11,7 +11,7 @@ from emberline.functions.text import iso_date_part, iso_time_part, period_bucket
 from emberline.operators import analytics, clean, model
 from emberline.operators import reports as rep
 from emberline.operators.keys import number_rows, number_small
-from emberline.session import new_workspace
+from emberline.session import materialize, new_workspace
 from emberline.sources import report_files, schemas
 from emberline.sources.tables import max_or_zero, overwrite, read_landed, read_stored
 
@@ -122,7 +122,7 @@ def bridge_positional(spark: SparkSession, data_dir: str, limit: int | None = No
 
 def left_join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = records(spark, data_dir)
-    facts = numbered_facts(recs, ["incident_borough"])
+    facts = materialize(numbered_facts(recs, ["incident_borough"]))
     dim = model.dimension_first_seen(recs)
     return model.left_join_chain(dim, model.bridge_lookup(facts, dim), facts)
 
@@ -135,16 +135,16 @@ def fires_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 def fires_per_neighborhood_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts through the positional bridge: a bridge id with no fact counts nothing."""
     recs = records(spark, data_dir)
-    dim = model.dimension_first_seen(recs)
-    facts = numbered_facts(recs)
+    dim = materialize(model.dimension_first_seen(recs))
+    facts = numbered_facts(recs).select("fire_id")
     chain = model.left_join_chain(dim, model.bridge_positional(recs, dim), facts)
     return model.count_per_member(dim, chain)
 
 
 def bridge_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = records(spark, data_dir)
-    bridge = model.bridge_positional(recs, model.dimension_first_seen(recs)).select("fire_id").distinct()
-    facts = numbered_facts(recs).select("fire_id")
+    bridge = materialize(model.bridge_positional(recs, model.dimension_first_seen(recs)).select("fire_id").distinct())
+    facts = materialize(numbered_facts(recs).select("fire_id"))
     return bridge.join(facts, "fire_id", "left_anti").select(
         F.lit("bridge_without_fact").alias("kind"), "fire_id"
     ).unionByName(

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,6 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store `df` once in the shared checkpoint folder and read it from there.
+
+    For a result used several times: the input is read once, and the stored
+    copy survives the loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str = "run") -> str:
     """A fresh folder for one run's outputs under the checkpoint root."""
     return f"{checkpoint_root(spark)}/emberline/{name}-{uuid.uuid4().hex[:12]}"
