@@ -161,6 +161,19 @@ def nyc_files_with_offsets(pages: DataFrame) -> DataFrame:
     return f.drop("_npages", "_nrecs")
 
 
+def la_sequenced_records(pages: DataFrame, start: int = 0, record: T.DataType | None = None) -> DataFrame:
+    """(seq, rec) of every LA record in landing order, seq from `start` without gaps.
+
+    Records before each file are summed over one row per file, so numbering
+    needs no window over the records themselves.
+    """
+    f = parsed(pages, "la", record).where(F.col("outcome") == "ok").select("file_id", "fetch_no", "parsed")
+    f = running_offset(f, ["fetch_no", "file_id"], F.size("parsed"), "first_seq")
+    return f.select("first_seq", F.posexplode("parsed").alias("pos", "rec")).select(
+        (F.col("first_seq") + F.col("pos") + start).cast("long").alias("seq"), "rec"
+    )
+
+
 def flattened_pages(pages: DataFrame) -> DataFrame:
     """(page_no, pos, seq, rec) of every NYC record in landing order."""
     f = nyc_files_with_offsets(pages)

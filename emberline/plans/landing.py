@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators import landing
-from emberline.operators.keys import number_rows
 from emberline.session import new_workspace
 from emberline.sources.landing_files import read_landing_or_empty
 from emberline.sources.schemas import LA_BODY_RECORD, NYC_BODY_RECORD
@@ -98,8 +97,7 @@ def landing_append_records(spark: SparkSession, data_dir: str, out: str | None =
     start = 0
     if path_exists(spark, path):
         start = max_or_zero(read_landing_or_empty(spark, path, LA_BODY_RECORD), "seq") + 1
-    recs = landing.la_records(feed_pages(spark, data_dir), LA_BODY_RECORD)
-    numbered = number_rows(recs, ["fetch_no", "pos"], "seq", start=start, bucket=F.floor(F.col("fetch_no") / (1 << 16)))
+    numbered = landing.la_sequenced_records(feed_pages(spark, data_dir), start, LA_BODY_RECORD)
     numbered.select("seq", "rec.*").sortWithinPartitions("seq").write.mode("append").json(path)
     back = read_landing_or_empty(spark, path, LA_BODY_RECORD)
     return back.select("seq", "incident_creation_time_gmt", "on_scene_time_gmt")
