@@ -42,8 +42,7 @@ def unique_files(pages: DataFrame) -> DataFrame:
 
 
 def _whole_array(body: Column) -> Column:
-    # Spark's JSON reader stops after the first value; require the trimmed
-    # body to be exactly one array so trailing text makes it corrupt.
+    # The body itself must be an array, not an object Spark would wrap.
     trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
     return trimmed.startswith("[") & trimmed.endswith("]")
 
@@ -64,7 +63,10 @@ def parsed(pages: DataFrame, city: str, record: T.DataType | None = None, dedupe
     """
     record = record or (NYC_BODY_RECORD if city == "nyc" else LA_BODY_RECORD)
     body = F.col("body")
-    p = F.from_json(body, layout(city, record))
+    # Parsed as the value of a one-field object, so any text after the array
+    # (which Spark's JSON reader would otherwise ignore) makes the body corrupt.
+    wrapped = T.StructType([T.StructField("v", layout(city, record))])
+    p = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), wrapped).getField("v")
     files = pages.where(F.col("city") == city)
     files = (unique_files(files) if dedupe else files).withColumn("_p", p)
     ok_json = F.col("_p").isNotNull() & _whole_array(body) & _no_nulls(F.col("_p"), city)

@@ -110,6 +110,8 @@ def invented_pages(spark):
         (8, "la", 7, 200, '{"incident_creation_time_gmt": "01:00:00.0"}'),
         (9, "la", 8, 200, '[{"incident_creation_time_gmt": "01:00:00.0", "on_scene_time_gmt": null}, {"unit_type": 5}]'),
         (9, "la", 8, 200, '[{"incident_creation_time_gmt": "01:00:00.0", "on_scene_time_gmt": null}, {"unit_type": 5}]'),
+        (10, "nyc", 9, 200, '[[{"starfire_incident_id": "g"}]] ]'),
+        (11, "la", 10, 200, '[{"unit_type": "Engine"}] [{"unit_type": "Engine"}]'),
     ]
     rows = [(fid, city, fetch, status, None, "f", "v", f"p{fid}", body) for fid, city, fetch, status, body in bodies]
     return spark.createDataFrame(rows, FEED_PAGES)
@@ -128,6 +130,8 @@ def test_invented_layouts(spark):
         7: ("ok", 0, 0),
         8: ("corrupt", 0, 0),
         9: ("ok", 1, 2),
+        10: ("corrupt", 0, 0),
+        11: ("corrupt", 0, 0),
     }
     flat = [tuple(r) for r in landing.flattened_pages(pages).select("page_no", "pos", "seq", "rec.starfire_incident_id").orderBy("seq").collect()]
     assert flat == [(0, 0, 0, "a"), (0, 1, 1, "b"), (2, 0, 2, "c"), (2, 1, 3, None)]
