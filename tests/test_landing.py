@@ -168,3 +168,19 @@ def test_page_offsets_count_empty_pages(spark, scratch):
 
     files = ops.nyc_files_with_offsets(pages)
     assert sorted((r.file_id, r.first_page) for r in files.collect()) == [(1, 0), (7, 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_record_maps_match_python_reading(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    want = set()
+    seen = set()
+    for r in landing_jobs.feed_pages(spark, data_dir).where(F.col("city") == "nyc").collect():
+        if r.file_id in seen or r.http_status != 200:
+            continue
+        seen.add(r.file_id)
+        for page_no, page in enumerate(python_pages(r.body, "nyc") or []):
+            for pos, rec in enumerate(page):
+                want.add((r.file_id, page_no, pos, tuple(sorted((k, text_of(v)) for k, v in rec.items()))))
+    got = {(r.file_id, r.page, r.pos, tuple(sorted(r.record.items()))) for r in landing_jobs.scan_json_pages(spark, data_dir).collect()}
+    assert got == want
