@@ -39,7 +39,12 @@ class _Load:
         return current_period_means(read_batches(self.spark, self.path("partials"), PARTIALS))
 
 
-def _fact_load(spark, data_dir, out, name, table, facts_of, rejects_of, max_files) -> _Load:
+def _fact_load(spark, data_dir, out, name, table, facts_of, rejects_of, max_files, means: bool = True) -> _Load:
+    """Stream `table` into a fact sink and a rejects sink, one folder per batch.
+
+    With `means`, each batch also stores its period partial sums and
+    refreshes the current period means.
+    """
     load = _Load(spark, out, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -47,8 +52,10 @@ def _fact_load(spark, data_dir, out, name, table, facts_of, rejects_of, max_file
         facts = analytics.with_period(facts_of(batch))
         write_batch(facts, load.path("facts"), batch_id)
         write_batch(rejects_of(batch), load.path("rejects"), batch_id)
-        write_batch(period_partials(spark.read.parquet(f"{load.path('facts')}/{BATCH}={batch_id}")), load.path("partials"), batch_id)
-        load.refresh_means()
+        if means:
+            stored = spark.read.parquet(f"{load.path('facts')}/{BATCH}={batch_id}")
+            write_batch(period_partials(stored), load.path("partials"), batch_id)
+            load.refresh_means()
         batch.unpersist()
 
     run(stream_table(spark, data_dir, table, max_files), handle, load.path("checkpoint"))
@@ -69,8 +76,14 @@ def incremental_ingest_la(spark: SparkSession, data_dir: str, out: str | None =
 
 def streaming_quarantine(spark: SparkSession, data_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Both cities' malformed records quarantined as they stream in."""
-    nyc = _fact_load(spark, data_dir, f"{out}/nyc" if out else None, "nyc-quarantine", "nyc_incidents", clean.nyc_facts, clean.nyc_rejects, max_files)
-    la = _fact_load(spark, data_dir, f"{out}/la" if out else None, "la-quarantine", "la_incidents", clean.la_facts, clean.la_rejects, max_files)
+    nyc = _fact_load(
+        spark, data_dir, f"{out}/nyc" if out else None, "nyc-quarantine", "nyc_incidents",
+        clean.nyc_facts, clean.nyc_rejects, max_files, means=False,
+    )
+    la = _fact_load(
+        spark, data_dir, f"{out}/la" if out else None, "la-quarantine", "la_incidents",
+        clean.la_facts, clean.la_rejects, max_files, means=False,
+    )
     q = "city string, seq long, reason string"
     return (
         read_batches(spark, nyc.path("rejects"), q)
