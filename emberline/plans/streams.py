@@ -130,20 +130,24 @@ def streaming_borough_counts(spark: SparkSession, data_dir: str, out: str | None
 def streaming_landing_files(spark: SparkSession, data_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Landed NYC response files loaded as they appear, each file_id once.
 
-    The stream drops repeated file ids with its own checkpointed state, so a
-    listing row seen twice, or again after a restart, loads nothing new.
+    Every micro-batch keeps one row per file id, drops ids stored as loaded
+    by earlier batches, and stores its own loaded ids under its batch id; a
+    listing row seen twice, or again after a restart, loads nothing new, and
+    a replayed batch sees the same earlier batches as its first attempt.
     """
     load = _Load(spark, out, "landing-stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(landing.skipped(batch).where(F.col("city") == "nyc"), load.path("skipped_files"), batch_id)
-        recs = landing.nyc_records(batch).select("rec.*", F.lit(0).cast("long").alias("seq"))
+        earlier = read_batches(spark, load.path("loaded_files"), "file_id long", before=batch_id).select("file_id")
+        files = batch.dropDuplicates(["file_id"]).join(earlier, "file_id", "left_anti").persist()
+        write_batch(files.select("file_id"), load.path("loaded_files"), batch_id)
+        write_batch(landing.skipped(files), load.path("skipped_files"), batch_id)
+        recs = landing.nyc_records(files).select("rec.*", F.lit(0).cast("long").alias("seq"))
         facts = analytics.with_period(clean.nyc_facts(recs))
         write_batch(period_partials(facts), load.path("partials"), batch_id)
         load.refresh_means()
-        batch.unpersist()
+        files.unpersist()
 
-    stream = stream_table(spark, data_dir, "feed_pages", max_files).where(F.col("city") == "nyc").dropDuplicates(["file_id"])
+    stream = stream_table(spark, data_dir, "feed_pages", max_files).where(F.col("city") == "nyc")
     run(stream, handle, load.path("checkpoint"))
     return load.means().select("period", "fires", "avg_response_time")
