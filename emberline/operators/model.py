@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.operators.clean import nyc_has_valid_flag, nyc_is_candidate, nyc_is_structural
+from emberline.operators.clean import (
+    nyc_has_valid_flag,
+    nyc_is_candidate,
+    nyc_is_structural,
+    nyc_parsed,
+    nyc_reject_reason,
+)
 from emberline.operators.keys import number_rows
 
 BOROUGH = "incident_borough"
@@ -151,8 +157,6 @@ def member_fire_counts(records: DataFrame) -> DataFrame:
     facts are a subset of candidates, so one pass over the candidates yields
     both the member list and each member's fact count (0 when none).
     """
-    from emberline.operators.clean import nyc_parsed, nyc_reject_reason
-
     return (
         nyc_parsed(records)
         .where(F.col(BOROUGH).isNotNull())
