@@ -74,3 +74,13 @@ def test_only_bucket_totals_pass_through_one_partition(spark, data_root):
     for i in single:
         below = "\n".join(lines[i + 1 : i + 4])
         assert "HashAggregate(keys=[_bucket" in below, below
+
+
+def test_workspaces_live_under_the_checkpoint_folder(spark):
+    from emberline.session import checkpoint_root, new_workspace
+
+    root = checkpoint_root(spark)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert root == configured.rstrip("/")
+    first, second = new_workspace(spark, "x"), new_workspace(spark, "x")
+    assert first.startswith(root) and second.startswith(root) and first != second
