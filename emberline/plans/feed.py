@@ -38,7 +38,15 @@ def feed_scan_equality(
     on_error: str = "skip",
     out: str | None = None,
 ) -> DataFrame:
-    """NYC responses filtered at the source by field = value."""
+    """NYC responses filtered at the source by field = value.
+
+    The listed responses (one copy per file id) are recorded as one file
+    each and read back through the feed source, one partition per response,
+    with the equality filter applied inside the reader. A response with a
+    status other than 200 yields no rows with on_error='skip' and fails the
+    scan with on_error='fail'; a body that is not JSON in the pages layout
+    yields no rows.
+    """
     path = _land(spark, data_dir, "nyc", out)
     fields = list(dict.fromkeys(NYC_FIELDS_OUT + [field]))
     df = scan(spark, path, "pages", fields, on_error).where(F.col(field) == value)
@@ -52,7 +60,11 @@ def feed_scan_not_null(
     on_error: str = "skip",
     out: str | None = None,
 ) -> DataFrame:
-    """LA responses filtered at the source by field IS NOT NULL."""
+    """LA responses filtered at the source by field IS NOT NULL.
+
+    As feed_scan_equality, for flat arrays of records: a record passes when
+    the field is present and not JSON null (an empty string passes).
+    """
     path = _land(spark, data_dir, "la", out)
     fields = list(dict.fromkeys(LA_FIELDS_OUT + [field]))
     df = scan(spark, path, "records", fields, on_error).where(F.col(field).isNotNull())

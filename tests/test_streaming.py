@@ -73,3 +73,18 @@ def test_landing_files_stream_loads_each_file_once(spark, data_root, scratch):
     second = sorted(rows(streams.streaming_landing_files(spark, data, out, max_files=1)))
     assert first == second
     assert sum(r[1] for r in first) > 0
+
+
+def test_streams_over_odd_rows_equal_batch(spark, data_root, scratch):
+    data = f"{scratch}/odd"
+    for name in ("nyc_incidents", "la_incidents"):
+        df = spark.read.parquet(f"{data_root}/odd/{name}.parquet")
+        df.repartitionByRange(4, "seq").sortWithinPartitions("seq").write.parquet(f"{data}/{name}.parquet")
+    got = streams.incremental_ingest(spark, data, f"{scratch}/nyc", max_files=1)
+    ok, msg = same_rows(rows(got), rows(nyc.avg_response_by_period(spark, f"{data_root}/odd")))
+    assert ok, msg
+    got = streams.incremental_ingest_la(spark, data, f"{scratch}/la", max_files=3)
+    ok, msg = same_rows(rows(got), rows(la.avg_response_by_period(spark, f"{data_root}/odd")))
+    assert ok, msg
+    counts = streams.streaming_borough_counts(spark, data, f"{scratch}/b", max_files=1)
+    assert sorted(rows(counts)) == sorted(rows(nyc.fires_per_neighborhood(spark, f"{data_root}/odd")))
