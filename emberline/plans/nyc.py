@@ -444,3 +444,14 @@ def engines_vs_response(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.regexp_replace(F.col("engines_assigned_quantity"), r"^\s+|\s+$", "")
     engines = F.when(text.rlike(r"^[0-9]{1,9}$"), text.try_cast("long"))
     return analytics.grouped_counts_means(facts, [engines.alias("engines")])
+
+
+def fires_by_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NYC structural-fire facts per detailed incident classification.
+
+    One row per incident_classification as exact text (null its own group):
+    fires and the mean rounded response_time, to see which kinds of
+    structural fire drive the time-of-day pattern.
+    """
+    facts = clean.nyc_facts(records(spark, data_dir), ["incident_classification"])
+    return analytics.grouped_counts_means(facts, ["incident_classification"])

@@ -534,6 +534,12 @@ select case when regexp_matches(t, '^[0-9]{{1,9}}$') then cast(t as bigint) end
        count(*) as fires, avg(response_time) as avg_response_time
 from e group by 1"""
 
+FIRES_BY_CLASSIFICATION_NYC = f"""with c as (
+  select incident_classification, {_round2(_decimal('incident_response_seconds_qy') + ' / 60')} as response_time
+  from nyc_incidents where {NYC_CANDIDATE} and {NYC_REASON} is null
+)
+select incident_classification, count(*) as fires, avg(response_time) as avg_response_time from c group by 1"""
+
 BY_QUERY: dict[str, str] = {
     "avg_response_by_period_nyc": NYC_PERIOD_MEANS,
     "avg_response_by_period_la": LA_PERIOD_MEANS,
@@ -608,6 +614,7 @@ BY_QUERY: dict[str, str] = {
     "travel_share_nyc": TRAVEL_SHARE_NYC,
     "unit_type_means_la": UNIT_TYPE_MEANS_LA,
     "engines_vs_response_nyc": ENGINES_VS_RESPONSE_NYC,
+    "fires_by_classification_nyc": FIRES_BY_CLASSIFICATION_NYC,
 }
 
 # Exact counts stated for a job whose distinct counts are approximate.

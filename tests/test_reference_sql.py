@@ -79,6 +79,7 @@ JOBS = {
     "travel_share_nyc": nyc.travel_share,
     "unit_type_means_la": la.unit_type_means,
     "engines_vs_response_nyc": nyc.engines_vs_response,
+    "fires_by_classification_nyc": nyc.fires_by_classification,
 }
 
 
