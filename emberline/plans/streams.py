@@ -11,15 +11,15 @@ from emberline.session import new_workspace
 from emberline.streaming.ingest import (
     BATCH,
     current_period_means,
+    latest_totals,
     period_partials,
     read_batches,
     run,
+    running_totals,
     stream_table,
     write_batch,
 )
 
-PARTIALS = "period string, fires long, hundredths long"
-
 
 class _Load:
     """Folders of one streaming load under `out`."""
@@ -31,12 +31,16 @@ class _Load:
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def refresh_means(self) -> None:
-        means = current_period_means(read_batches(self.spark, self.path("partials"), PARTIALS))
-        means.write.mode("overwrite").parquet(self.path("period_means"))
+    def add_partials(self, partials: DataFrame, batch_id: int) -> None:
+        """Store one batch's partial sums, update the running totals and the current means."""
+        write_batch(partials, self.path("partials"), batch_id)
+        stored = self.spark.read.parquet(f"{self.path('partials')}/{BATCH}={batch_id}")
+        running_totals(self.spark, self.path("totals"), stored, batch_id)
+        totals = self.spark.read.parquet(f"{self.path('totals')}/{BATCH}={batch_id}")
+        current_period_means(totals).write.mode("overwrite").parquet(self.path("period_means"))
 
     def means(self) -> DataFrame:
-        return current_period_means(read_batches(self.spark, self.path("partials"), PARTIALS))
+        return current_period_means(latest_totals(self.spark, self.path("totals")))
 
 
 def _fact_load(spark, data_dir, out, name, table, facts_of, rejects_of, max_files, means: bool = True) -> _Load:
@@ -54,8 +58,7 @@ def _fact_load(spark, data_dir, out, name, table, facts_of, rejects_of, max_file
         write_batch(rejects_of(batch), load.path("rejects"), batch_id)
         if means:
             stored = spark.read.parquet(f"{load.path('facts')}/{BATCH}={batch_id}")
-            write_batch(period_partials(stored), load.path("partials"), batch_id)
-            load.refresh_means()
+            load.add_partials(period_partials(stored), batch_id)
         batch.unpersist()
 
     run(stream_table(spark, data_dir, table, max_files), handle, load.path("checkpoint"))
@@ -144,8 +147,7 @@ def streaming_landing_files(spark: SparkSession, data_dir: str, out: str | None
         write_batch(landing.skipped(files), load.path("skipped_files"), batch_id)
         recs = landing.nyc_records(files).select("rec.*", F.lit(0).cast("long").alias("seq"))
         facts = analytics.with_period(clean.nyc_facts(recs))
-        write_batch(period_partials(facts), load.path("partials"), batch_id)
-        load.refresh_means()
+        load.add_partials(period_partials(facts), batch_id)
         files.unpersist()
 
     stream = stream_table(spark, data_dir, "feed_pages", max_files).where(F.col("city") == "nyc")

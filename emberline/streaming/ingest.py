@@ -76,6 +76,38 @@ def period_partials(facts: DataFrame) -> DataFrame:
     )
 
 
+def running_totals(spark: SparkSession, folder: str, partials: DataFrame, batch_id: int) -> None:
+    """Store the totals after `batch_id`: the previous batch's totals plus this batch's partials.
+
+    Micro-batch ids are consecutive and a replayed batch keeps its id, so the
+    totals after batch N are always built from those after N-1, and each
+    refresh costs one batch's worth of work however long the stream has run.
+    """
+    prior = f"{folder}/{BATCH}={batch_id - 1}"
+    both = partials.select("period", "fires", "hundredths")
+    if batch_id > 0 and path_exists(spark, prior):
+        both = spark.read.parquet(prior).select("period", "fires", "hundredths").unionByName(both)
+    elif batch_id > 0 and path_exists(spark, folder):
+        # No totals right before this batch: take the latest earlier ones.
+        both = latest_totals(spark, folder, before=batch_id).unionByName(both)
+    totals = both.groupBy("period").agg(F.sum("fires").alias("fires"), F.sum("hundredths").alias("hundredths"))
+    write_batch(totals, folder, batch_id)
+
+
+def latest_totals(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The totals stored by the most recent batch (before `before`, if given)."""
+    schema = "period string, fires long, hundredths long"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.parquet(folder)
+    if before is not None:
+        stored = stored.where(F.col(BATCH) < before)
+    last = stored.agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return stored.where(F.col(BATCH) == last).select("period", "fires", "hundredths")
+
+
 def current_period_means(partials: DataFrame) -> DataFrame:
     """(period, fires, avg_response_time) from all batches' partial sums."""
     return partials.groupBy("period").agg(

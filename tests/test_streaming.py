@@ -88,3 +88,14 @@ def test_streams_over_odd_rows_equal_batch(spark, data_root, scratch):
     assert ok, msg
     counts = streams.streaming_borough_counts(spark, data, f"{scratch}/b", max_files=1)
     assert sorted(rows(counts)) == sorted(rows(nyc.fires_per_neighborhood(spark, f"{data_root}/odd")))
+
+
+def test_running_totals_survive_a_gap_in_batch_ids(spark, scratch):
+    from emberline.streaming.ingest import latest_totals, running_totals
+
+    folder = f"{scratch}/totals"
+    schema = "period string, fires long, hundredths long"
+    running_totals(spark, folder, spark.createDataFrame([("a", 2, 300)], schema), 0)
+    running_totals(spark, folder, spark.createDataFrame([("a", 1, 100), ("b", 1, 50)], schema), 3)
+    running_totals(spark, folder, spark.createDataFrame([("b", 1, 50)], schema), 4)
+    assert sorted(tuple(r) for r in latest_totals(spark, folder).collect()) == [("a", 3, 400), ("b", 2, 100)]
