@@ -59,7 +59,9 @@ def replace_from_itself(df: DataFrame, path: str) -> None:
     The result is first checkpointed to the session's reliable checkpoint
     folder, which cuts its lineage to the files about to be replaced.
     """
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    from emberline.session import materialize
+
+    materialize(df).write.mode("overwrite").parquet(path)
 
 
 def max_or_zero(df: DataFrame, col: str) -> int:
