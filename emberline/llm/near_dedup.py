@@ -31,8 +31,9 @@ from emberline.llm.words import mix, shingle_sets, texts_as_bytes
 from emberline.session import materialize
 from emberline.sources.tables import table_path
 
-#: 40 bands of 8 values: a pair at a similarity of 0.85 shares no band with a probability of 3 in a million.
-BANDS, ROWS = 40, 8
+#: 45 bands of 7 values: a pair shares no band with a probability of 2.5 in 100,000 at a
+#: similarity of 0.8, and of 3 in 100 million at 0.85.
+BANDS, ROWS = 45, 7
 #: Signature values that each step of the sequential comparison adds.
 BATCH = 32
 #: Shingles of all sets that one task compares at most.
