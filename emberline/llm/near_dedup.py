@@ -157,7 +157,8 @@ def near_groups(
 
     keyed = classes.select("node", F.explode("bands").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where(F.col("n") > 1)
-    near = keyed.join(hubs, "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    # A stored side lets the join split a band value that very many classes share.
+    near = keyed.join(materialize(hubs), "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     clusters = connected_components(near).join(classes.select("node", "n"), "node")
 
     weights = clusters.groupBy("root").agg(F.ceil(F.sum("n") / TASK_SHINGLES).alias("blocks"))

@@ -99,6 +99,7 @@ def find_secrets(
         each.select("value", "_owner", "_repo").distinct()
         .groupBy("value").agg(F.count_distinct("_owner").alias("owners"), F.count_distinct("_repo").alias("repos"))
     )
+    reach = materialize(reach)  # a stored side lets the join below split a value that is everywhere
     judged = (
         each.join(reach, "value")
         .withColumn("live", F.col("owners") == 1)
