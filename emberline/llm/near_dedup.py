@@ -78,10 +78,10 @@ def matches_needed(similarity: float, miss: float, steps: int) -> list[int]:
     return [next(m for m in range(n + 1) if at_least(m, n) >= miss) for n in range(BATCH, BATCH * steps + 1, BATCH)]
 
 
-def similar_links(sets: list[np.ndarray], part: np.ndarray, percent: int, miss: float) -> list[tuple[int, int]]:
+def similar_links(sets: list[np.ndarray], part: np.ndarray, percent: int, needed: list[int]) -> list[tuple[int, int]]:
     """Links that connect all sets which a chain of pairs similar by `percent` connects.
 
-    Only sets of different `part` are compared if there are two parts, or all
+    `needed` are the equal signature values after each batch that keep a pair. Only sets of different `part` are compared if there are two parts, or all
     sets if there is one.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -90,7 +90,6 @@ def similar_links(sets: list[np.ndarray], part: np.ndarray, percent: int, miss:
     crossing = len(np.unique(part)) > 1
     # One byte of each value is enough here: a chance agreement only keeps a pair longer.
     signs = np.stack([signature(s).astype(np.uint8) for s in sets], axis=1)
-    needed = matches_needed(percent / 100, miss, len(signs) // BATCH)
     group, links = np.arange(len(sets)), []
     last = np.searchsorted(sizes, sizes * 100 // percent, "right")
     for i in range(len(sets) - 1):
@@ -169,10 +168,12 @@ def near_groups(
         .select("node", "root", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
     )
 
+    needed = matches_needed(percent / 100, miss, BANDS * ROWS // BATCH)
+
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, texts = table.column("node").combine_chunks(), table.column("text").combine_chunks()
-        found = similar_links(list(shingle_sets(texts_as_bytes(texts))), table.column("part").to_numpy(), percent, miss)
+        found = similar_links(list(shingle_sets(texts_as_bytes(texts))), table.column("part").to_numpy(), percent, needed)
         a, b = (pa.array([x[k] for x in found], pa.int64()) for k in (0, 1))
         return pa.table({"a": ids.take(a), "b": ids.take(b)})
 
