@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.session import materialize
 from emberline.sources.tables import table_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -48,6 +49,7 @@ def drop_shared_lines(
         .agg(F.count_distinct("_doc").alias("_docs"), F.max("_doc").alias("_owner"))
         .where(F.col("_docs") >= min_docs)
     )
+    shared = materialize(shared)  # a stored side lets the join split a line that is everywhere
     dropped = (
         keyed.join(shared, ["_h1", "_h2"])
         .where(F.col("_doc") != F.col("_owner"))
