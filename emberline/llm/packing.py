@@ -135,7 +135,7 @@ def patterns(total: int, parts: int, least: int) -> Iterator[tuple[int, ...]]:
     return extend(total, total, parts)
 
 
-def plan_sequences(counts: np.ndarray, classes: int = 64, parts: int = 4) -> list[tuple[tuple[int, ...], int]]:
+def plan_sequences(counts: np.ndarray, classes: int = 64, parts: int = 3) -> list[tuple[tuple[int, ...], int]]:
     """(lengths, repeats) of sequences that hold `counts[n]` pieces of each length n.
 
     The capacity is the last index of `counts`. Patterns are fitted to lengths
@@ -167,10 +167,11 @@ def plan_sequences(counts: np.ndarray, classes: int = 64, parts: int = 4) -> lis
     for k in np.flatnonzero(repeats):
         n = int(repeats[k])
         while n:
-            # The longest pieces left of each class, as often as all of them last.
+            # The longest piece left of each class, and last the one that fills the sequence best.
             held, lengths = left.copy(), []
-            for c in shapes[k]:
-                at = np.flatnonzero(held[(c - 1) * width + 1 : c * width + 1])
+            for i, c in enumerate(shapes[k], 1):
+                top = capacity - sum(lengths) if i == len(shapes[k]) else c * width
+                at = np.flatnonzero(held[(c - 1) * width + 1 : top + 1])
                 if not len(at):
                     break
                 lengths.append((c - 1) * width + 1 + int(at[-1]))
