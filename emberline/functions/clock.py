@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Hour, minute and second of one or two digits, then a fraction of one to
-# six digits, and nothing before or after.
-CLOCK_TEXT = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]{1,6})$"
+# Hour to 23, minute and second to 59, each of one or two digits, then a
+# fraction of one to six digits, and nothing before or after, no line break either.
+CLOCK_TEXT = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\.[0-9]{1,6}\z"
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
@@ -15,13 +15,12 @@ MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 def clock_micros(c: Column) -> Column:
     """Microseconds after midnight of a valid reading, else null.
 
-    One pattern match validates the shape; one split yields the fields.
+    One pattern match validates the reading; one split yields the fields.
     """
     p = F.split(c, r"[:.]")
     h, m, sec = (F.get(p, i).try_cast("long") for i in range(3))
     frac = F.rpad(F.get(p, 3), 6, "0").try_cast("long")
-    valid = c.rlike(CLOCK_TEXT) & (h <= 23) & (m <= 59) & (sec <= 59)
-    return F.when(valid, ((h * 60 + m) * 60 + sec) * 1_000_000 + frac)
+    return F.when(c.rlike(CLOCK_TEXT), ((h * 60 + m) * 60 + sec) * 1_000_000 + frac)
 
 
 def format_clock(c: Column) -> Column:

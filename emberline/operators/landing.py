@@ -158,9 +158,11 @@ def nyc_files_with_offsets(pages: DataFrame) -> DataFrame:
             lambda pg, i: F.aggregate(F.slice("parsed", 1, i), F.lit(0).cast("long"), lambda acc, x: acc + F.size(x)),
         ),
     )
-    f = running_offset(f, ["fetch_no", "file_id"], F.col("_npages"), "first_page")
-    f = running_offset(f, ["fetch_no", "file_id"], F.col("_nrecs"), "first_seq")
-    return f.drop("_npages", "_nrecs")
+    # Only each file's counts are numbered; bodies never enter a window.
+    counts = f.select("file_id", "fetch_no", "_npages", "_nrecs")
+    counts = running_offset(counts, ["fetch_no", "file_id"], F.col("_npages"), "first_page")
+    counts = running_offset(counts, ["fetch_no", "file_id"], F.col("_nrecs"), "first_seq")
+    return f.drop("_npages", "_nrecs").join(counts.select("file_id", "first_page", "first_seq"), "file_id")
 
 
 def la_sequenced_records(pages: DataFrame, start: int = 0, record: T.DataType | None = None) -> DataFrame:
@@ -170,8 +172,9 @@ def la_sequenced_records(pages: DataFrame, start: int = 0, record: T.DataType |
     needs no window over the records themselves.
     """
     f = parsed(pages, "la", record).where(F.col("outcome") == "ok").select("file_id", "fetch_no", "parsed")
-    f = running_offset(f, ["fetch_no", "file_id"], F.size("parsed"), "first_seq")
-    return f.select("first_seq", F.posexplode("parsed").alias("pos", "rec")).select(
+    counts = f.select("file_id", "fetch_no", F.size("parsed").alias("_n"))
+    counts = running_offset(counts, ["fetch_no", "file_id"], F.col("_n"), "first_seq")
+    return f.join(counts.select("file_id", "first_seq"), "file_id").select("first_seq", F.posexplode("parsed").alias("pos", "rec")).select(
         (F.col("first_seq") + F.col("pos") + start).cast("long").alias("seq"), "rec"
     )
 

@@ -31,7 +31,8 @@ def all_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_malformed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rows the loads cannot use, each with its first failing check, stored."""
     path = f"{out or new_workspace(spark, 'rejects')}/rejects"
-    write_rejects(all_rejects(spark, data_dir), path)
+    write_rejects(clean.nyc_rejects(nyc.records(spark, data_dir)), path, clean.NYC)
+    write_rejects(clean.la_rejects(la.records(spark, data_dir)), path, clean.LA)
     return spark.read.parquet(path).select("city", "seq", "reason")
 
 

@@ -13,7 +13,7 @@ from emberline.operators import reports as rep
 from emberline.operators.keys import number_rows, number_small
 from emberline.operators.merge import keep_latest, upsert
 from emberline.plans.nyc import write_rejects
-from emberline.session import new_workspace
+from emberline.session import materialize, new_workspace
 from emberline.sources import report_files, schemas
 from emberline.sources.tables import append, max_or_zero, overwrite, read_landed, read_stored
 
@@ -83,6 +83,13 @@ def avg_response_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.period_means(clean.la_facts(records(spark, data_dir)))
 
 
+def avg_response_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Period means, which also go to the end of the report under `out` as the LA section."""
+    means = materialize(avg_response_by_period(spark, data_dir))
+    report_files.append_section(spark, rep.period_section_rows(means), rep.LA_TITLE, f"{out or new_workspace(spark, 'report')}/report")
+    return means
+
+
 def avg_response_by_period_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.period_means(clean.la_facts(records(spark, data_dir), wrap_midnight=True))
 
@@ -125,7 +132,7 @@ def load_la(spark: SparkSession, recs: DataFrame, out: str, limit: int | None =
     facts = staged.where(F.col("reason").isNull()).drop("reason")
     numbered = number_small(facts, ["seq"], "fire_id", offset + 1) if limit is not None else number_rows(facts, ["seq"], "fire_id", offset + 1)
     append(fact_columns(numbered), target)
-    write_rejects(staged.where(F.col("reason").isNotNull()).select(F.lit(clean.LA).alias("city"), "seq", "reason"), f"{out}/rejects")
+    write_rejects(staged.where(F.col("reason").isNotNull()), f"{out}/rejects", clean.LA, "append")
     table = spark.read.schema(schemas.LA_FIRES).parquet(target)
     lines = rep.number_lines(la_section(analytics.period_means(table)), start=report_files.line_count(spark, f"{out}/report") + 1)
     report_files.append_to_report(spark, lines, f"{out}/report")

@@ -9,8 +9,7 @@ from emberline.operators import landing
 from emberline.session import new_workspace
 from emberline.sources.landing_files import read_landing_or_empty
 from emberline.sources.schemas import LA_BODY_RECORD, NYC_BODY_RECORD
-from emberline.sources.tables import max_or_zero, path_exists, read_landed
-
+from emberline.sources.tables import next_number, path_exists, read_landed, table_path
 
 PAGE_INDEX = "page_no long, fetch_no long, records long"
 
@@ -57,6 +56,8 @@ def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per file, 0 for a file that is missing, empty or corrupt."""
+    if not path_exists(spark, table_path(data_dir, "feed_pages")):
+        return spark.createDataFrame([], "file_id long, records long")
     return landing.audit(feed_pages(spark, data_dir)).select("file_id", "records")
 
 
@@ -76,17 +77,19 @@ def landing_append_page(spark: SparkSession, data_dir: str, out: str | None = No
     """
     path = f"{out or new_workspace(spark, 'landing')}/nyc_landing"
     index = f"{path}/_pages"
-    first = 0
+    first = first_seq = 0
     if path_exists(spark, index):
-        first = max_or_zero(spark.read.schema(PAGE_INDEX).json(index), "page_no") + 1
+        landed = spark.read.schema(PAGE_INDEX).json(index)
+        first, first_seq = next_number(landed, "page_no"), landed.agg(F.sum("records")).first()[0] or 0
     files = landing.nyc_files_with_offsets(feed_pages(spark, data_dir))
     pages = files.select("fetch_no", "first_page", F.posexplode("parsed").alias("page", "_recs")).select(
         (F.col("first_page") + F.col("page") + first).alias("page_no"), "fetch_no", F.size("_recs").alias("records")
     )
     flat = landing.flattened_pages(feed_pages(spark, data_dir))
-    new = flat.select((F.col("page_no") + first).alias("page_no"), "pos", "seq", "rec.*")
-    new.sortWithinPartitions("page_no", "pos").write.mode("append").json(path)
+    new = flat.select((F.col("page_no") + first).alias("page_no"), "pos", (F.col("seq") + first_seq).alias("seq"), "rec.*")
+    # The index goes first: a run that stops in between leaves a gap, never a number used twice.
     pages.write.mode("append").json(index)
+    new.sortWithinPartitions("page_no", "pos").write.mode("append").json(path)
     back = read_landing_or_empty(spark, path, NYC_BODY_RECORD)
     return back.select("page_no", "pos", "starfire_incident_id")
 
@@ -96,7 +99,7 @@ def landing_append_records(spark: SparkSession, data_dir: str, out: str | None =
     path = f"{out or new_workspace(spark, 'landing')}/la_landing"
     start = 0
     if path_exists(spark, path):
-        start = max_or_zero(read_landing_or_empty(spark, path, LA_BODY_RECORD), "seq") + 1
+        start = next_number(read_landing_or_empty(spark, path, LA_BODY_RECORD), "seq")
     numbered = landing.la_sequenced_records(feed_pages(spark, data_dir), start, LA_BODY_RECORD)
     numbered.select("seq", "rec.*").sortWithinPartitions("seq").write.mode("append").json(path)
     back = read_landing_or_empty(spark, path, LA_BODY_RECORD)

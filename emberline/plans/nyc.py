@@ -110,9 +110,12 @@ def dimension_growth_by_batch(spark: SparkSession, data_dir: str, out: str | Non
     )
 
 
-def bridge_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridge_lookup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write fire_neighborhood under `out`, each fact linked to its own borough, and read it back."""
     recs = records(spark, data_dir)
-    return model.bridge_lookup(numbered_facts(recs, ["incident_borough"]), model.dimension_first_seen(recs))
+    path = f"{out or new_workspace(spark, 'bridge')}/fire_neighborhood"
+    overwrite(model.bridge_lookup(numbered_facts(recs, ["incident_borough"]), model.dimension_first_seen(recs)), path)
+    return spark.read.parquet(path)
 
 
 def bridge_positional(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
@@ -158,6 +161,13 @@ def avg_response_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.period_means(clean.nyc_facts(records(spark, data_dir)))
 
 
+def avg_response_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Period means, which also go to the end of the report under `out` as the NYC section."""
+    means = materialize(avg_response_by_period(spark, data_dir))
+    report_files.append_section(spark, rep.period_section_rows(means), rep.NYC_TITLE, f"{out or new_workspace(spark, 'report')}/report")
+    return means
+
+
 def response_by_borough_and_period(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = analytics.with_period(clean.nyc_facts(records(spark, data_dir), ["incident_borough"]))
     return analytics.grouped_counts_means(
@@ -263,9 +273,12 @@ def report_sections_nyc(counts: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def write_rejects(df: DataFrame, path: str) -> None:
-    """Store rejected rows, replacing only the cities present in `df`."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("city").parquet(path)
+def write_rejects(df: DataFrame, path: str, city: str, mode: str = "overwrite") -> None:
+    """Store one city's rejected rows (seq, reason) and leave other cities' alone.
+
+    Overwriting replaces the city's earlier rows even when `df` has none.
+    """
+    df.select("seq", "reason").write.mode(mode).parquet(f"{path}/city={city}")
 
 
 def load_nyc(spark: SparkSession, recs: DataFrame, out: str) -> dict[str, str]:
@@ -290,10 +303,7 @@ def load_nyc(spark: SparkSession, recs: DataFrame, out: str) -> dict[str, str]:
     overwrite(model.dimension_from_candidates(candidates), paths["neighborhoods"])
     dim = read_stored(spark, paths["neighborhoods"], schemas.NEIGHBORHOODS)
     overwrite(model.bridge_lookup(detail, dim), paths["fire_neighborhood"])
-    write_rejects(
-        candidates.where(F.col("reason").isNotNull()).select(F.lit(clean.NYC).alias("city"), "seq", "reason"),
-        paths["rejects"],
-    )
+    write_rejects(candidates.where(F.col("reason").isNotNull()), paths["rejects"], clean.NYC)
     counts = model.fires_per_member(dim, detail)
     means = analytics.period_means(detail)
     report_files.start_report(rep.number_lines(report_sections_nyc(counts, means)), paths["report"])
@@ -442,7 +452,7 @@ def engines_vs_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     facts = clean.nyc_facts(records(spark, data_dir), ["engines_assigned_quantity"])
     text = F.regexp_replace(F.col("engines_assigned_quantity"), r"^\s+|\s+$", "")
-    engines = F.when(text.rlike(r"^[0-9]{1,9}$"), text.try_cast("long"))
+    engines = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long"))
     return analytics.grouped_counts_means(facts, [engines.alias("engines")])
 
 

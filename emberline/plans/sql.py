@@ -530,7 +530,7 @@ ENGINES_VS_RESPONSE_NYC = f"""with e as (
          {_round2(_decimal('incident_response_seconds_qy') + ' / 60')} as response_time
   from nyc_incidents where {NYC_CANDIDATE} and {NYC_REASON} is null
 )
-select case when regexp_matches(t, '^[0-9]{{1,9}}$') then cast(t as bigint) end as engines,
+select case when regexp_matches(t, '^[0-9]+$') then try_cast(t as bigint) end as engines,
        count(*) as fires, avg(response_time) as avg_response_time
 from e group by 1"""
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberline.operators.reports import number_lines, section
 from emberline.sources.tables import path_exists
 
 BATCH = "write_no"
@@ -55,3 +56,9 @@ def line_count(spark: SparkSession, path: str) -> int:
     if not path_exists(spark, path):
         return 0
     return read_report(spark, path).count()
+
+
+def append_section(spark: SparkSession, rows: DataFrame, title: str, path: str) -> None:
+    """Add a titled section at the end of a report, after an empty line unless it is the first."""
+    before = line_count(spark, path)
+    append_to_report(spark, number_lines(section(rows, title, 1, before > 0), before + 1), path)

@@ -63,6 +63,12 @@ def replace_from_itself(df: DataFrame, path: str) -> None:
     materialize(df).write.mode("overwrite").parquet(path)
 
 
+def next_number(df: DataFrame, col: str) -> int:
+    """The number after the largest of an integral column, 0 for an empty table."""
+    v = df.agg(F.max(col)).first()[0]
+    return int(v) + 1 if v is not None else 0
+
+
 def max_or_zero(df: DataFrame, col: str) -> int:
     """Largest value of an integral column, 0 for an empty table."""
     v = df.agg(F.max(col)).first()[0]

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["nyc_incidents", "la_incidents", "feed_pages", "saved_reports", "borough_dim", "events", "region"]
+TABLES = ["nyc_incidents", "la_incidents", "feed_pages", "saved_reports", "borough_dim", "events", "region", "documents", "pages"]
 
 
 def data_root() -> str:
