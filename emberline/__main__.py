@@ -1,7 +1,7 @@
 """Run one job from the command line and store its result.
 
     python -m emberline JOB DATA_DIR OUTPUT [--format parquet|csv|json]
-    spark-submit --py-files emberline.zip -m emberline ...
+    spark-submit --py-files emberline.zip emberline/__main__.py JOB DATA_DIR OUTPUT
 
 JOB is a job name such as nyc_incident_load or city_period_comparison
 (see `python -m emberline --list`). The result is written to OUTPUT,
@@ -14,11 +14,11 @@ import argparse
 import inspect
 import sys
 
-from emberline.plans import compare, feed, la, landing, nyc, reports, streams
+from emberline.plans import compare, feed, la, landed_loads, landing, measures, nyc, reports, streams
 
-MODULES = (nyc, la, compare, reports, landing, feed, streams)
+MODULES = (nyc, la, compare, reports, landing, landed_loads, measures, feed, streams)
 # Functions of (spark, data_dir) that only read landed input for other jobs.
-READERS = {"records", "feed_pages", "saved_lines"}
+READERS = {"records", "feed_pages", "pages_or_none", "saved_lines", "both_cities", "incidents"}
 
 
 def jobs() -> dict:

@@ -29,6 +29,15 @@ def iso_time_part(c: Column) -> Column:
     return F.when(F.instr(c, "T") > 0, F.substring(after, 1, 5))
 
 
+def iso_instant(c: Column) -> Column:
+    """Microseconds of a real date and time written yyyy-MM-ddTHH:mm:ss, with or without milliseconds, else null.
+
+    Readings count as UTC, so that no session time zone and no daylight saving shifts them.
+    """
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z"
+    return F.when(c.rlike(pattern), F.unix_micros(F.concat(c, F.lit("Z")).try_cast("timestamp")))
+
+
 def period_bucket(t: Column) -> Column:
     """Two-hour period label of an 'HH:MM' text, by binary text comparison.
 

@@ -10,6 +10,9 @@ reader, one body per row, so files spread over all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,10 +66,13 @@ def parsed(pages: DataFrame, city: str, record: T.DataType | None = None, dedupe
     """
     record = record or (NYC_BODY_RECORD if city == "nyc" else LA_BODY_RECORD)
     body = F.col("body")
-    # Parsed as the value of a one-field object, so any text after the array
-    # (which Spark's JSON reader would otherwise ignore) makes the body corrupt.
+    # Parsed as the first field of an object, so that text after the array (which
+    # Spark's JSON reader would otherwise ignore) makes the body corrupt. The second
+    # field must be the only other one: a body can't close the object early or add to it.
     wrapped = T.StructType([T.StructField("v", layout(city, record))])
-    p = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), wrapped).getField("v")
+    whole = F.concat(F.lit('{"v":'), body, F.lit(',"'), F.md5(body), F.lit('":0}'))
+    alone = F.json_object_keys(whole) == F.array(F.lit("v"), F.md5(body))
+    p = F.when(alone, F.from_json(whole, wrapped, {"allowSingleQuotes": "false"}).getField("v"))
     files = pages.where(F.col("city") == city)
     files = (unique_files(files) if dedupe else files).withColumn("_p", p)
     ok_json = F.col("_p").isNotNull() & _whole_array(body) & _no_nulls(F.col("_p"), city)
@@ -81,15 +87,15 @@ def parsed(pages: DataFrame, city: str, record: T.DataType | None = None, dedupe
     ).drop("_p")
 
 
-def audit(pages: DataFrame, with_fetch_no: bool = False) -> DataFrame:
-    """(file_id, city, http_status, outcome, pages, records) for every file.
+def audit(pages: DataFrame, with_fetch_no: bool = False, cities: Sequence[str] = ("nyc", "la")) -> DataFrame:
+    """(file_id, city, http_status, outcome, pages, records) for every file of `cities`.
 
     Bodies are parsed where they are read; only the one-row-per-file results
     are shuffled to drop repeated listing rows.
     """
     out = []
     extra = ["fetch_no"] if with_fetch_no else []
-    for city in ("nyc", "la"):
+    for city in cities:
         f = parsed(pages, city, dedupe=False)
         if city == "nyc":
             n_pages = F.when(F.col("outcome") == "ok", F.size("parsed")).otherwise(0)
@@ -110,13 +116,13 @@ def audit(pages: DataFrame, with_fetch_no: bool = False) -> DataFrame:
                 *extra,
             ).dropDuplicates(["file_id"])
         )
-    return out[0].unionByName(out[1])
+    return reduce(DataFrame.unionByName, out)
 
 
-def skipped(pages: DataFrame) -> DataFrame:
-    """(file_id, city, fetch_no, outcome) of files that contribute no records."""
+def skipped(pages: DataFrame, city: str) -> DataFrame:
+    """(file_id, city, fetch_no, reason) of a city's files that contribute no records."""
     return (
-        audit(pages, with_fetch_no=True)
+        audit(pages, with_fetch_no=True, cities=[city])
         .where(F.col("outcome") != "ok")
         .select("file_id", "city", "fetch_no", F.col("outcome").alias("reason"))
     )
@@ -124,9 +130,10 @@ def skipped(pages: DataFrame) -> DataFrame:
 
 def nyc_records(pages: DataFrame, record: T.DataType | None = None) -> DataFrame:
     """(file_id, fetch_no, page, pos, rec) for every record of an ok NYC file."""
-    f = parsed(pages, "nyc", record).where(F.col("outcome") == "ok")
+    # `parsed` is null unless ok. Filtering after the explode keeps Spark from parsing once more for the filter.
     return (
-        f.select("file_id", "fetch_no", F.posexplode("parsed").alias("page", "_recs"))
+        parsed(pages, "nyc", record)
+        .select("file_id", "fetch_no", F.posexplode_outer("parsed").alias("page", "_recs")).where(F.col("page").isNotNull())
         .select("file_id", "fetch_no", "page", F.posexplode("_recs").alias("pos", "rec"))
         .select("file_id", "fetch_no", F.col("page").cast("int"), F.col("pos").cast("int"), "rec")
     )
@@ -134,10 +141,8 @@ def nyc_records(pages: DataFrame, record: T.DataType | None = None) -> DataFrame
 
 def la_records(pages: DataFrame, record: T.DataType | None = None) -> DataFrame:
     """(file_id, fetch_no, pos, rec) for every record of an ok LA file."""
-    f = parsed(pages, "la", record).where(F.col("outcome") == "ok")
-    return f.select("file_id", "fetch_no", F.posexplode("parsed").alias("pos", "rec")).select(
-        "file_id", "fetch_no", F.col("pos").cast("int"), "rec"
-    )
+    f = parsed(pages, "la", record).select("file_id", "fetch_no", F.posexplode_outer("parsed").alias("pos", "rec"))
+    return f.where(F.col("pos").isNotNull()).select("file_id", "fetch_no", F.col("pos").cast("int"), "rec")
 
 
 def nyc_files_with_offsets(pages: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from emberline.operators import landing
 from emberline.session import new_workspace
 from emberline.sources.landing_files import read_landing_or_empty
-from emberline.sources.schemas import LA_BODY_RECORD, NYC_BODY_RECORD
-from emberline.sources.tables import next_number, path_exists, read_landed, table_path
+from emberline.sources.schemas import FEED_PAGES, LA_BODY_RECORD, NYC_BODY_RECORD
+from emberline.sources.tables import next_number, path_exists, read_landed, read_stored, table_path
 
 PAGE_INDEX = "page_no long, fetch_no long, records long"
 
@@ -18,15 +18,20 @@ def feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, data_dir, "feed_pages")
 
 
-def _list_skipped(spark: SparkSession, pages: DataFrame, city: str, out: str | None) -> None:
-    path = f"{out or new_workspace(spark, 'landing')}/skipped_files"
-    landing.skipped(pages).where(F.col("city") == city).write.mode("overwrite").parquet(path)
+def pages_or_none(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses; none where nothing has landed yet."""
+    return read_stored(spark, table_path(data_dir, "feed_pages"), FEED_PAGES)
+
+
+def list_skipped(pages: DataFrame, city: str, out: str) -> None:
+    """Store which files of a city give no records, and why."""
+    landing.skipped(pages, city).drop("city").write.mode("overwrite").parquet(f"{out}/skipped_files/city={city}")
 
 
 def nyc_landing_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ordered raw NYC records of every readable response; skipped files listed."""
     pages = feed_pages(spark, data_dir)
-    _list_skipped(spark, pages, "nyc", out)
+    list_skipped(pages, "nyc", out or new_workspace(spark, "landing"))
     recs = landing.nyc_records(pages, NYC_BODY_RECORD)
     return recs.select("file_id", "page", "pos", *[F.col(f"rec.{c}").alias(c) for c in landing.NYC_FIELDS_OUT])
 
@@ -34,7 +39,7 @@ def nyc_landing_ingest(spark: SparkSession, data_dir: str, out: str | None = Non
 def la_landing_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ordered raw LA records of every readable response; skipped files listed."""
     pages = feed_pages(spark, data_dir)
-    _list_skipped(spark, pages, "la", out)
+    list_skipped(pages, "la", out or new_workspace(spark, "landing"))
     recs = landing.la_records(pages, LA_BODY_RECORD)
     return recs.select("file_id", "pos", *[F.col(f"rec.{c}").alias(c) for c in landing.LA_FIELDS_OUT])
 

@@ -144,7 +144,7 @@ def streaming_landing_files(spark: SparkSession, data_dir: str, out: str | None
         earlier = read_batches(spark, load.path("loaded_files"), "file_id long", before=batch_id).select("file_id")
         files = batch.dropDuplicates(["file_id"]).join(earlier, "file_id", "left_anti").persist()
         write_batch(files.select("file_id"), load.path("loaded_files"), batch_id)
-        write_batch(landing.skipped(files), load.path("skipped_files"), batch_id)
+        write_batch(landing.skipped(files, "nyc"), load.path("skipped_files"), batch_id)
         recs = landing.nyc_records(files).select("rec.*", F.lit(0).cast("long").alias("seq"))
         facts = analytics.with_period(clean.nyc_facts(recs))
         load.add_partials(period_partials(facts), batch_id)
