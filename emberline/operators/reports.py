@@ -86,14 +86,13 @@ def with_section_numbers(lines: DataFrame) -> DataFrame:
 # ---- reading saved report bodies ---------------------------------------------
 
 def report_lines(reports: DataFrame, body: str = "body") -> DataFrame:
-    """(report_id, line_no, line): lines split at '\\n', a trailing '\\r' dropped."""
-    return reports.select(
-        "report_id", F.posexplode(F.split(F.col(body), "\n", -1)).alias("_pos", "_raw")
-    ).select(
-        "report_id",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("_raw", "\r$", "").alias("line"),
-    )
+    """(report_id, lines): lines split at '\\n', a trailing '\\r' dropped.
+
+    A report stays one row until its sections are found, so that reading
+    reports needs no shuffle.
+    """
+    lines = F.transform(F.split(F.col(body), "\n", -1), lambda x: F.regexp_replace(x, "\r$", ""))
+    return reports.select("report_id", lines.alias("lines"))
 
 
 def _strip(c: Column) -> Column:
@@ -119,21 +118,19 @@ def section_count_rows(lines: DataFrame) -> DataFrame:
     first ': ' into name and value, the value a whole number or null ('12.0'
     gives null).
     """
-    report = Window.partitionBy("report_id")
-    line = F.col("line")
-    marked = lines.withColumn(
-        "_start", F.min(F.when(line.contains(COUNTS_MARK), F.col("line_no"))).over(report)
-    ).withColumn(
-        "_end",
-        F.min(F.when(line.contains(PERIOD_MARK) & (F.col("line_no") > F.col("_start")), F.col("line_no"))).over(report),
-    )
+    start = F.array_position(F.transform("lines", lambda x: x.contains(COUNTS_MARK)), True)
+    # Relative to the start; 0 where no period section follows.
+    later = F.transform(F.slice("lines", F.col("_start") + 1, F.size("lines")), lambda x: x.contains(PERIOD_MARK))
+    marked = lines.withColumn("_start", start).where(F.col("_start") > 0).withColumn("_end", F.array_position(later, True))
+    each = marked.select("report_id", "_start", "_end", F.posexplode("lines").alias("_pos", "_line"))
     s = F.col("_s")
     value = _after_first(s, ": ")
     return (
-        marked.withColumn("_s", _strip(line))
+        each.withColumn("line_no", F.col("_pos") + 1)
+        .withColumn("_s", _strip(F.col("_line")))
         .where(
             (F.col("line_no") > F.col("_start"))
-            & (F.col("_end").isNull() | (F.col("line_no") < F.col("_end")))
+            & ((F.col("_end") == 0) | (F.col("line_no") < F.col("_start") + F.col("_end")))
             & (F.instr(s, ": ") > 0)
         )
         .select(
@@ -153,21 +150,26 @@ def section_period_rows(lines: DataFrame) -> DataFrame:
     the last ': ' into period and 'VALUE minutes'; the mean is null when
     VALUE is not a decimal number.
     """
-    before = Window.partitionBy("report_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    line = F.col("line")
-    heading = F.last(F.when(line.contains("Average "), line), ignorenulls=True).over(before)
-    city = F.when(F.col("_heading").contains(NYC_MARK), "NYC").when(F.col("_heading").contains(LA_MARK), "LA")
+    numbered = F.transform("lines", lambda x, i: F.struct((i + 1).alias("no"), x.alias("line")))
+    headings = lines.withColumn("_heads", F.filter(numbered, lambda x: x["line"].contains("Average ")))
+    # A section's lines are those between its heading and the next one.
+    stop = F.coalesce(F.get("_heads", F.col("_k") + 1)["no"], F.size("lines") + 1)
+    sections = headings.select("report_id", "lines", "_heads", F.posexplode("_heads").alias("_k", "_head")).select(
+        "report_id",
+        F.when(F.col("_head.line").contains(NYC_MARK), "NYC").when(F.col("_head.line").contains(LA_MARK), "LA").alias("city"),
+        F.col("_head.no").alias("_start"),
+        F.slice("lines", F.col("_head.no") + 1, stop - F.col("_head.no") - 1).alias("_own"),
+    )
+    each = sections.where(F.col("city").isNotNull()).select("report_id", "city", "_start", F.posexplode("_own").alias("_pos", "_line"))
     s = F.col("_s")
     period, rest = _split_last(s, ": ")
     value = F.regexp_replace(rest, " minutes$", "")
     return (
-        lines.withColumn("_heading", heading)
-        .withColumn("_s", _strip(line))
-        .withColumn("city", city)
-        .where(F.col("city").isNotNull() & ~line.contains("Average ") & (F.instr(s, ": ") > 0))
+        each.withColumn("_s", _strip(F.col("_line")))
+        .where(F.instr(s, ": ") > 0)
         .select(
             "report_id",
-            "line_no",
+            (F.col("_start") + F.col("_pos") + 1).alias("line_no"),
             "city",
             period.alias("period"),
             decimal_value(value).alias("avg_minutes"),

@@ -35,7 +35,7 @@ def feed_scan_equality(
     data_dir: str,
     field: str = "incident_classification_group",
     value: str = "Structural Fires",
-    on_error: str = "skip",
+    on_error: str = "fail",
     out: str | None = None,
 ) -> DataFrame:
     """NYC responses filtered at the source by field = value.
@@ -57,7 +57,7 @@ def feed_scan_not_null(
     spark: SparkSession,
     data_dir: str,
     field: str = "on_scene_time_gmt",
-    on_error: str = "skip",
+    on_error: str = "fail",
     out: str | None = None,
 ) -> DataFrame:
     """LA responses filtered at the source by field IS NOT NULL.
@@ -69,3 +69,13 @@ def feed_scan_not_null(
     fields = list(dict.fromkeys(LA_FIELDS_OUT + [field]))
     df = scan(spark, path, "records", fields, on_error).where(F.col(field).isNotNull())
     return df.select("fetch_no", "pos", *LA_FIELDS_OUT)
+
+
+def readable_structural_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """feed_scan_equality over the responses that succeeded."""
+    return feed_scan_equality(spark, data_dir, on_error="skip")
+
+
+def readable_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """feed_scan_not_null over the responses that succeeded."""
+    return feed_scan_not_null(spark, data_dir, on_error="skip")

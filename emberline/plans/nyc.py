@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.numbers import decimal_value, mean_of_rounded, round2
+from emberline.functions.numbers import decimal_value, hundredths, mean_of_rounded, round2
 from emberline.functions.text import iso_date_part, iso_time_part, period_bucket
 from emberline.operators import analytics, clean, model
 from emberline.operators import reports as rep
@@ -351,45 +351,58 @@ def response_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of response_time = a[period] + b[borough].
 
     b is 0 for the first borough name in binary order and there is no other
-    intercept. Spark reduces the facts to one row per (period, borough) cell
-    (count and exact sum), which is all the normal equations need; the
-    system has one unknown per period and per borough and is solved on the
-    driver. A design without a unique solution fails the job.
+    intercept. A borough's coefficient follows from those of the periods, so
+    Spark sums the boroughs out of the normal equations. What is left has one
+    unknown per period, 13 at most, and is solved on the driver; the boroughs'
+    coefficients are then computed in Spark, however many names there are. A
+    design without a unique solution fails the job.
     """
     import numpy as np
 
     facts = analytics.with_period(clean.nyc_facts(records(spark, data_dir), ["incident_borough"]))
     cells = (
         facts.where(F.col("incident_borough").isNotNull())
-        .groupBy("period", "incident_borough")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.round(F.col("response_time") * 100).cast("long")).alias("h"))
-        .collect()
+        .groupBy("incident_borough", "period")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(hundredths(F.col("response_time"))).alias("h"))
+    )
+    # One row per borough, with a cell for each of its periods.
+    boroughs = materialize(
+        cells.groupBy("incident_borough").agg(
+            F.collect_list(F.struct("period", "n", "h")).alias("cells"), F.sum("n").alias("n"), F.sum("h").alias("h")
+        )
     )
-    periods = sorted({r["period"] for r in cells})
-    boroughs = sorted({r["incident_borough"] for r in cells})
-    if not cells:
+    first = boroughs.agg(F.min("incident_borough")).first()[0]
+    if first is None:
         raise ValueError("no facts with a borough to fit")
-    free = boroughs[1:]
-    index = {("period", p): i for i, p in enumerate(periods)}
-    index.update({("borough", b): len(periods) + i for i, b in enumerate(free)})
-    k = len(index)
-    xtx = np.zeros((k, k))
-    xty = np.zeros(k)
-    for r in cells:
-        cols = [index[("period", r["period"])]]
-        if ("borough", r["incident_borough"]) in index:
-            cols.append(index[("borough", r["incident_borough"])])
-        for i in cols:
-            xty[i] += r["h"] / 100.0
-            for j in cols:
-                xtx[i, j] += r["n"]
-    if np.linalg.matrix_rank(xtx) < k:
+    free = F.when(F.col("incident_borough") == first, 0.0).otherwise(1.0)
+    one = boroughs.select(free.alias("free"), "n", "h", "cells", F.explode("cells").alias("p"))
+    sums = one.groupBy("p.period").agg(
+        F.sum("p.n").alias("n"), F.sum(F.col("p.h") - F.col("free") * F.col("p.n") * F.col("h") / F.col("n")).alias("h")
+    ).collect()
+    shared = (
+        one.select("free", "n", "p", F.explode("cells").alias("q"))
+        .groupBy(F.col("p.period").alias("p"), F.col("q.period").alias("q"))
+        .agg(F.sum(F.col("free") * F.col("p.n") * F.col("q.n") / F.col("n")).alias("v"))
+        .collect()
+    )
+    index = {p: i for i, p in enumerate(sorted(r["period"] for r in sums))}
+    left, right = np.zeros((len(index), len(index))), np.zeros(len(index))
+    for r in sums:
+        left[index[r["period"]], index[r["period"]]] += r["n"]
+        right[index[r["period"]]] = r["h"] / 100.0
+    for r in shared:
+        left[index[r["p"]], index[r["q"]]] -= r["v"]
+    if np.linalg.matrix_rank(left, tol=1e-9 * left.diagonal().max()) < len(index):
         raise ValueError("the additive model has no unique solution for these facts")
-    coef = np.linalg.solve(xtx, xty)
-    out = [("period", p, float(coef[index[("period", p)]])) for p in periods]
-    out.append(("borough", boroughs[0], 0.0))
-    out += [("borough", b, float(coef[index[("borough", b)]])) for b in free]
-    return spark.createDataFrame(out, "term string, level string, coefficient double")
+    by_period = dict(zip(index, np.linalg.solve(left, right).tolist(), strict=True))
+
+    known = F.create_map(*[F.lit(x) for pair in by_period.items() for x in pair])
+    explained = F.aggregate("cells", F.lit(0.0), lambda total, c: total + c["n"] * F.element_at(known, c["period"]))
+    rest = F.when(F.col("incident_borough") == first, 0.0).otherwise((F.col("h") / 100.0 - explained) / F.col("n"))
+    periods = spark.createDataFrame([("period", *x) for x in by_period.items()], "term string, level string, coefficient double")
+    return periods.unionByName(
+        boroughs.select(F.lit("borough").alias("term"), F.col("incident_borough").alias("level"), rest.alias("coefficient"))
+    )
 
 
 def landing_delay(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:

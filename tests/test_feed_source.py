@@ -7,6 +7,7 @@ from emberline.operators.landing import unique_files
 from emberline.plans import feed as feed_jobs
 from emberline.plans import landing as landing_jobs
 from emberline.sources import feed
+from emberline.sources.schemas import FEED_PAGES
 
 
 def formatted_plan(df):
@@ -16,7 +17,7 @@ def formatted_plan(df):
 
 def test_equality_filter_is_pushed_and_matches_landing_records(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.01"
-    got = feed_jobs.feed_scan_equality(spark, data_dir, out=scratch)
+    got = feed_jobs.feed_scan_equality(spark, data_dir, on_error="skip", out=scratch)
     plan = formatted_plan(got)
     assert "PushedFilters: [IsNotNull(incident_classification_group), EqualTo(incident_classification_group,Structural Fires)]" in plan
     assert "Filter (" not in plan
@@ -31,7 +32,7 @@ def test_equality_filter_is_pushed_and_matches_landing_records(spark, data_root,
 
 def test_not_null_filter_is_pushed(spark, data_root, scratch):
     data_dir = f"{data_root}/odd"
-    got = feed_jobs.feed_scan_not_null(spark, data_dir, out=scratch)
+    got = feed_jobs.feed_scan_not_null(spark, data_dir, on_error="skip", out=scratch)
     plan = formatted_plan(got)
     assert "PushedFilters: [IsNotNull(on_scene_time_gmt)]" in plan
     assert "Filter (" not in plan
@@ -53,3 +54,13 @@ def test_failed_response_fails_the_scan_by_default(spark, data_root, scratch):
     assert len(feed.list_responses(path)) == pages.count()
     with pytest.raises(Exception):
         feed_jobs.scan(spark, path, "pages", ["starfire_incident_id"], "fail").collect()
+
+
+def test_a_failed_response_fails_the_scan_by_default(spark, scratch):
+    # One made-up response with a server error.
+    row = {"file_id": 1, "city": "la", "fetch_no": 1, "http_status": 503, "body": "busy"}
+    pages = spark.createDataFrame([tuple(row.get(f.name) for f in FEED_PAGES.fields)], FEED_PAGES)
+    pages.write.parquet(f"{scratch}/feed_pages.parquet")
+    with pytest.raises(Exception, match="503"):
+        feed_jobs.feed_scan_not_null(spark, scratch, out=scratch).collect()
+    assert feed_jobs.readable_arrivals(spark, scratch).count() == 0

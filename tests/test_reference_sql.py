@@ -73,8 +73,8 @@ JOBS = {
     "flatten_pages": landing.flatten_pages,
     "landing_append_page": landing.landing_append_page,
     "landing_append_records": landing.landing_append_records,
-    "feed_scan_equality": feed.feed_scan_equality,
-    "feed_scan_not_null": feed.feed_scan_not_null,
+    "feed_scan_equality": feed.readable_structural_fires,
+    "feed_scan_not_null": feed.readable_arrivals,
     "streaming_landing_files": streams.streaming_landing_files,
     "travel_share_nyc": nyc.travel_share,
     "unit_type_means_la": la.unit_type_means,

@@ -71,3 +71,9 @@ def test_fire_report_build_sections(spark, data_root, scratch):
     assert [r.section_no for r in blanks] == [2, 3]
     text = "".join(r.value for r in spark.read.text(f"{scratch}/report", wholetext=True).collect())
     assert text == "\n".join(r.line for r in got) + "\n"
+
+
+def test_reading_saved_reports_needs_no_shuffle(spark):
+    lines = rep.report_lines(spark.createDataFrame([(1, SAVED)], "report_id long, body string"))
+    for rows in (rep.section_count_rows(lines), rep.section_period_rows(lines)):
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
