@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.sources.tables import path_exists, replace_from_itself
+from emberline.sources.tables import path_exists
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str, largest: bool = True) -> DataFrame:
@@ -23,15 +23,29 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order_col: str, largest: boo
     return df.groupBy(*keys).agg(pick(packed, F.col(order_col)).alias("_row")).select(*keys, "_row.*")
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], order_col: str, largest: bool = True) -> None:
+def upsert(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order_col: str,
+    largest: bool = True,
+    buckets: int = 64,
+) -> None:
     """Merge `updates` into the table at `path` by `keys`.
 
     With largest=True a row with a larger `order_col` replaces the stored
     one (latest version wins); with largest=False the stored earliest copy is
     kept. Merging the same rows again changes nothing.
+
+    The table is partitioned by `bucket`, a hash of the keys. Only buckets that
+    hold a key of `updates` are rewritten, and they are replaced once their new
+    files are complete, so that a merge that fails before leaves the table as it was.
+    `buckets` must stay the same for a table.
     """
+    rows = updates.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     if path_exists(spark, path):
-        merged = keep_latest(spark.read.parquet(path).unionByName(updates), keys, order_col, largest)
-        replace_from_itself(merged, path)
-    else:
-        keep_latest(updates, keys, order_col, largest).write.mode("overwrite").parquet(path)
+        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]  # `buckets` rows at most
+        rows = spark.read.parquet(path).where(F.col("bucket").isin(touched)).unionByName(rows)
+    merged = keep_latest(rows, keys, order_col, largest).hint("rebalance", F.col("bucket"))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberline.session import materialize
 from emberline.sources.schemas import TABLE_SCHEMAS
 
 
@@ -54,15 +53,6 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def replace_from_itself(df: DataFrame, path: str) -> None:
-    """Overwrite a table with a result computed from that same table.
-
-    The result is first checkpointed to the session's reliable checkpoint
-    folder, which cuts its lineage to the files about to be replaced.
-    """
-    materialize(df).write.mode("overwrite").parquet(path)
-
-
 def next_number(df: DataFrame, col: str) -> int:
     """The number after the largest of an integral column, 0 for an empty table."""
     v = df.agg(F.max(col)).first()[0]

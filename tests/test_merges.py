@@ -1,5 +1,6 @@
 """Keyed merges and get-or-create: batch splits and repeats change nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberline.operators import analytics, clean, landing, model
@@ -65,3 +66,22 @@ def test_local_time_comparison_keeps_every_fact(spark, data_root):
     for r in got.where(F.col("nyc_avg").isNotNull()).collect():
         assert abs(r.nyc_avg - nyc_means[r.period]) < 1e-9
     assert got.where(F.col("la_avg") < 0).count() == 0
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    path = f"{scratch}/table"
+    upsert(spark, spark.range(200).selectExpr("id as k", "0L as version"), path, ["k"], "version")
+    before = set(spark.read.parquet(path).inputFiles())
+    upsert(spark, spark.range(1).selectExpr("id as k", "1L as version"), path, ["k"], "version")
+    after = spark.read.parquet(path)
+    assert len(before - set(after.inputFiles())) == 1
+    assert rows(after.select("k", "version")) == [(0, 1)] + [(k, 0) for k in range(1, 200)]
+
+
+def test_a_failed_merge_leaves_the_table_as_it_was(spark, scratch):
+    path = f"{scratch}/table"
+    upsert(spark, spark.range(50).selectExpr("id as k", "0L as version"), path, ["k"], "version")
+    broken = spark.range(50).selectExpr("id as k", "if(id = 49, cast(raise_error('stop') as bigint), 1L) as version")
+    with pytest.raises(Exception, match="stop"):
+        upsert(spark, broken, path, ["k"], "version")
+    assert rows(spark.read.parquet(path).select("k", "version")) == [(k, 0) for k in range(50)]
