@@ -86,13 +86,13 @@ def with_section_numbers(lines: DataFrame) -> DataFrame:
 # ---- reading saved report bodies ---------------------------------------------
 
 def report_lines(reports: DataFrame, body: str = "body") -> DataFrame:
-    """(report_id, lines): lines split at '\\n', a trailing '\\r' dropped.
+    """`reports` with `lines` for the body: split at '\\n', a trailing '\\r' dropped.
 
     A report stays one row until its sections are found, so that reading
     reports needs no shuffle.
     """
     lines = F.transform(F.split(F.col(body), "\n", -1), lambda x: F.regexp_replace(x, "\r$", ""))
-    return reports.select("report_id", lines.alias("lines"))
+    return reports.withColumn("lines", lines)
 
 
 def _strip(c: Column) -> Column:
@@ -109,41 +109,47 @@ def _split_last(s: Column, sep: str) -> tuple[Column, Column]:
     return F.substring(s, F.lit(1), pos - 1), F.substring(s, pos + len(sep), F.length(s))
 
 
-def section_count_rows(lines: DataFrame) -> DataFrame:
-    """Rows of the borough count section of each report.
+def _entries(own: Column, start: Column) -> Column:
+    """Array of (line_no, text) for stripped lines that hold ': '; `own` are the lines after line `start`."""
+    numbered = F.transform(own, lambda x, i: F.struct((start + i + 1).alias("line_no"), _strip(x).alias("text")))
+    return F.filter(numbered, lambda e: F.instr(e["text"], ": ") > 0)
+
+
+def count_entries(lines: DataFrame) -> DataFrame:
+    """`lines` with `entries`: (line_no, neighborhood, num_fires) of each report's borough count section.
 
     The section starts after the first line containing the counts title and
     ends before the next line containing the period title, or at the end.
     Lines without ': ' after stripping are skipped; the rest split at the
     first ': ' into name and value, the value a whole number or null ('12.0'
-    gives null).
+    gives null). `entries` is null for a report without the section.
     """
-    start = F.array_position(F.transform("lines", lambda x: x.contains(COUNTS_MARK)), True)
+    start = F.array_position(F.transform("lines", lambda x: x.contains(COUNTS_MARK)), True).cast("int")
+    after = lines.withColumn("_start", start).withColumn(
+        "_own", F.when(F.col("_start") > 0, F.slice("lines", F.col("_start") + 1, F.size("lines")))
+    )
     # Relative to the start; 0 where no period section follows.
-    later = F.transform(F.slice("lines", F.col("_start") + 1, F.size("lines")), lambda x: x.contains(PERIOD_MARK))
-    marked = lines.withColumn("_start", start).where(F.col("_start") > 0).withColumn("_end", F.array_position(later, True))
-    each = marked.select("report_id", "_start", "_end", F.posexplode("lines").alias("_pos", "_line"))
-    s = F.col("_s")
-    value = _after_first(s, ": ")
-    return (
-        each.withColumn("line_no", F.col("_pos") + 1)
-        .withColumn("_s", _strip(F.col("_line")))
-        .where(
-            (F.col("line_no") > F.col("_start"))
-            & ((F.col("_end") == 0) | (F.col("line_no") < F.col("_start") + F.col("_end")))
-            & (F.instr(s, ": ") > 0)
-        )
-        .select(
-            "report_id",
-            "line_no",
-            F.substring_index(s, ": ", 1).alias("neighborhood"),
+    end = F.array_position(F.transform("_own", lambda x: x.contains(PERIOD_MARK)), True).cast("int")
+    own = F.when(end > 0, F.slice("_own", F.lit(1), F.greatest(end - 1, F.lit(0)))).otherwise(F.col("_own"))
+
+    def entry(e: Column) -> Column:
+        value = _after_first(e["text"], ": ")
+        return F.struct(
+            e["line_no"].alias("line_no"),
+            F.substring_index(e["text"], ": ", 1).alias("neighborhood"),
             F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast("long")).alias("num_fires"),
         )
-    )
 
+    return after.withColumn("entries", F.transform(_entries(own, F.col("_start")), entry)).drop("_start", "_own")
+
+
+def section_count_rows(lines: DataFrame) -> DataFrame:
+    """One row per entry of the borough count section of each report."""
+    return count_entries(lines).select("report_id", F.inline("entries"))
 
-def section_period_rows(lines: DataFrame) -> DataFrame:
-    """Rows of the NYC and LA period sections of each report.
+
+def period_entries(lines: DataFrame) -> DataFrame:
+    """`lines` with `entries`: (line_no, city, period, avg_minutes) of each report's NYC and LA period sections.
 
     A section begins after a line containing the NYC or LA period title and
     ends before the next line containing 'Average '. Stripped lines split at
@@ -152,26 +158,23 @@ def section_period_rows(lines: DataFrame) -> DataFrame:
     """
     numbered = F.transform("lines", lambda x, i: F.struct((i + 1).alias("no"), x.alias("line")))
     headings = lines.withColumn("_heads", F.filter(numbered, lambda x: x["line"].contains("Average ")))
-    # A section's lines are those between its heading and the next one.
-    stop = F.coalesce(F.get("_heads", F.col("_k") + 1)["no"], F.size("lines") + 1)
-    sections = headings.select("report_id", "lines", "_heads", F.posexplode("_heads").alias("_k", "_head")).select(
-        "report_id",
-        F.when(F.col("_head.line").contains(NYC_MARK), "NYC").when(F.col("_head.line").contains(LA_MARK), "LA").alias("city"),
-        F.col("_head.no").alias("_start"),
-        F.slice("lines", F.col("_head.no") + 1, stop - F.col("_head.no") - 1).alias("_own"),
-    )
-    each = sections.where(F.col("city").isNotNull()).select("report_id", "city", "_start", F.posexplode("_own").alias("_pos", "_line"))
-    s = F.col("_s")
-    period, rest = _split_last(s, ": ")
-    value = F.regexp_replace(rest, " minutes$", "")
-    return (
-        each.withColumn("_s", _strip(F.col("_line")))
-        .where(F.instr(s, ": ") > 0)
-        .select(
-            "report_id",
-            (F.col("_start") + F.col("_pos") + 1).alias("line_no"),
-            "city",
-            period.alias("period"),
-            decimal_value(value).alias("avg_minutes"),
-        )
-    )
+
+    def of_section(head: Column, k: Column) -> Column:
+        # A section's lines are those between its heading and the next one.
+        stop = F.coalesce(F.get("_heads", k + 1)["no"], F.size("lines") + 1)
+        city = F.when(head["line"].contains(NYC_MARK), "NYC").when(head["line"].contains(LA_MARK), "LA")
+        own = F.slice("lines", head["no"] + 1, stop - head["no"] - 1)
+        return F.transform(_entries(own, head["no"]), lambda e: entry(e, city))
+
+    def entry(e: Column, city: Column) -> Column:
+        period, rest = _split_last(e["text"], ": ")
+        minutes = decimal_value(F.regexp_replace(rest, " minutes$", ""))
+        return F.struct(e["line_no"].alias("line_no"), city.alias("city"), period.alias("period"), minutes.alias("avg_minutes"))
+
+    every = F.flatten(F.transform("_heads", of_section))
+    return headings.withColumn("entries", F.filter(every, lambda e: e["city"].isNotNull())).drop("_heads")
+
+
+def section_period_rows(lines: DataFrame) -> DataFrame:
+    """One row per entry of the NYC and LA period sections of each report."""
+    return period_entries(lines).select("report_id", F.inline("entries"))

@@ -67,31 +67,18 @@ def report_period_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved report: sections present, readable and unreadable lines."""
-    reports = read_landed(spark, data_dir, "saved_reports")
-    lines = rep.report_lines(reports)
-    body = F.col("body")
-    base = reports.select(
+    body, none = F.col("body"), F.lit(0)
+    counted = rep.count_entries(saved_lines(spark, data_dir)).withColumnRenamed("entries", "counts")
+    return rep.period_entries(counted).select(
         "report_id",
         body.contains(rep.COUNTS_MARK).alias("has_counts"),
         body.contains(rep.NYC_MARK).alias("has_nyc"),
         body.contains(rep.LA_MARK).alias("has_la"),
+        F.when(F.col("counts").isNull(), none).otherwise(F.size("counts")).cast("long").alias("count_lines"),
+        F.when(F.col("counts").isNull(), none)
+        .otherwise(F.size(F.filter("counts", lambda e: e["num_fires"].isNull())))
+        .cast("long")
+        .alias("bad_count_lines"),
+        F.when(F.col("entries").isNull(), none).otherwise(F.size("entries")).cast("long").alias("period_lines"),
         body.endswith("\n").alias("ends_with_newline"),
     )
-    counts = rep.section_count_rows(lines).groupBy("report_id").agg(
-        F.count(F.lit(1)).alias("count_lines"), F.count(F.when(F.col("num_fires").isNull(), 1)).alias("bad_count_lines")
-    )
-    periods = rep.section_period_rows(lines).groupBy("report_id").agg(F.count(F.lit(1)).alias("period_lines"))
-    return (
-        base.join(counts, "report_id", "left")
-        .join(periods, "report_id", "left")
-        .select(
-            "report_id",
-            "has_counts",
-            "has_nyc",
-            "has_la",
-            F.coalesce("count_lines", F.lit(0)).cast("long").alias("count_lines"),
-            F.coalesce("bad_count_lines", F.lit(0)).cast("long").alias("bad_count_lines"),
-            F.coalesce("period_lines", F.lit(0)).cast("long").alias("period_lines"),
-            "ends_with_newline",
-        )
-    )

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from emberline.operators import reports as rep
+from emberline.plans import reports
 from emberline.sources import report_files
+from emberline.sources.schemas import SAVED_REPORTS
 
 # A saved report in the project's format (values made up for the test).
 SAVED = """Average number of fires per neighborhood:
@@ -19,8 +21,8 @@ Average response time per 2-hour period in NYC:
 
 
 def test_format_round_trip(spark):
-    reports = spark.createDataFrame([(1, SAVED)], "report_id long, body string")
-    lines = rep.report_lines(reports)
+    saved = spark.createDataFrame([(1, SAVED)], "report_id long, body string")
+    lines = rep.report_lines(saved)
     counts = rep.section_count_rows(lines).select(F.col("neighborhood"), F.col("num_fires"))
     periods = rep.section_period_rows(lines).select("period", F.col("avg_minutes").alias("avg_response_time"))
     sections = rep.section(rep.count_section_rows(counts), rep.COUNTS_TITLE, 1, False).unionByName(
@@ -33,8 +35,8 @@ def test_format_round_trip(spark):
 def test_dirty_saved_reports(spark):
     # Made-up dirty report: CRLF, a note line, a float count, a null name, no final newline.
     body = "Average number of fires per neighborhood:\r\nA: 12.0\r\nnull: 3\r\nsee chart\r\n\r\nAverage response time per 2-hour period in LA:\r\n00:00 - 01:59: x minutes\r\n02:00 - 03:59: 4.10 minutes"
-    reports = spark.createDataFrame([(7, body)], "report_id long, body string")
-    lines = rep.report_lines(reports)
+    saved = spark.createDataFrame([(7, body)], "report_id long, body string")
+    lines = rep.report_lines(saved)
     assert [tuple(r) for r in rep.section_count_rows(lines).orderBy("line_no").collect()] == [(7, 2, "A", None), (7, 3, "null", 3)]
     assert [tuple(r) for r in rep.section_period_rows(lines).orderBy("line_no").collect()] == [
         (7, 7, "LA", "00:00 - 01:59", None),
@@ -61,8 +63,6 @@ def test_write_then_append(spark, scratch):
 
 
 def test_fire_report_build_sections(spark, data_root, scratch):
-    from emberline.plans import reports
-
     got = reports.fire_report_build(spark, f"{data_root}/sf0.001", scratch).orderBy("line_no").collect()
     titles = {r.line: r.section_no for r in got if r.line.startswith("Average ")}
     assert titles == {rep.COUNTS_TITLE: 1, rep.NYC_TITLE: 2, rep.LA_TITLE: 3}
@@ -77,3 +77,19 @@ def test_reading_saved_reports_needs_no_shuffle(spark):
     lines = rep.report_lines(spark.createDataFrame([(1, SAVED)], "report_id long, body string"))
     for rows in (rep.section_count_rows(lines), rep.section_period_rows(lines)):
         assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_validation_counts_lines_of_each_report(spark, scratch):
+    # Reports made up for the test: all sections with a bad count, no counts section, and no body.
+    full = "Average number of fires per neighborhood:\nA: 3\nB: 1.5\nnote\n\nAverage response time per 2-hour period in NYC:\n00:00 - 01:59: 2.00 minutes"
+    periods = "Average response time per 2-hour period in LA:\n00:00 - 01:59: 2.00 minutes\n02:00 - 03:59: ? minutes\n"
+    rows = [(1, None, "a", full), (2, None, "b", periods), (3, None, "c", None), (4, None, "d", "")]
+    spark.createDataFrame(rows, SAVED_REPORTS).write.parquet(f"{scratch}/saved_reports.parquet")
+    got = reports.report_validation(spark, scratch)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, got.collect())) == [
+        (1, True, True, False, 2, 1, 1, False),
+        (2, False, False, True, 0, 0, 2, True),
+        (3, None, None, None, 0, 0, 0, None),
+        (4, False, False, False, 0, 0, 0, False),
+    ]
