@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,7 +99,7 @@ def _slots(shape: np.ndarray, own: np.ndarray, at: int, width: int) -> list[int]
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Template windows of benchmark items: (item, hash, pos, slots, width).
+    """Template windows of benchmark items: (item, hash, pos, slots, width, words); `words` is the item's length.
 
     An item shorter than a window is one window of its own length, if it has
     LITERALS words or more. Whether an item's first word is a name can't be
@@ -108,7 +108,7 @@ def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found, widths = [], []
+            found, widths, words = [], [], []
             for row, text in enumerate(texts_as_bytes(b.column(1))):
                 shape, own, _, _ = template([text])
                 width = min(WINDOW, len(shape))
@@ -121,11 +121,34 @@ def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
                         if form is shape or at == 0:
                             found.append((row, int(h[at]), at, _slots(form, own, at, width)))
                             widths.append(width)
+                            words.append(len(shape))
             out = _rows(b.column(0), found, ["item", "hash", "pos", "slots"])
-            yield out.append_column("width", pa.array(widths, pa.int32()))
+            yield out.append_column("width", pa.array(widths, pa.int32())).append_column("words", pa.array(words, pa.int32()))
 
     item = T.StructField("item", items.schema[id_col].dataType)
-    return items.select(id_col, text_col).mapInArrow(cut, T.StructType([item, *_WINDOWS, T.StructField("width", T.IntegerType())]))
+    sizes = [T.StructField(n, T.IntegerType()) for n in ("width", "words")]
+    return items.select(id_col, text_col).mapInArrow(cut, T.StructType([item, *_WINDOWS, *sizes]))
+
+
+def places() -> Column:
+    """The places in a document that a matching window speaks for, as an array.
+
+    All windows of an occurrence lie as far from their place in the item, but
+    for words put in or left out. So a window counts for its exact distance,
+    for two stretches of distances that differ by less than a window, for two
+    that differ by less than the item's length, and for the document as a
+    whole, over which an item may be scattered. Stretches overlap by half, and
+    none holds two occurrences that follow each other.
+    """
+    distance = F.col("doc_pos") - F.col("pos")
+
+    def place(step: Column, at: Column) -> Column:
+        return F.struct(F.col("copy").alias("copy"), step.cast("long").alias("step"), at.cast("long").alias("at"))
+
+    steps = F.lit(WINDOW // 2), F.greatest(F.lit(1), F.floor(F.col("words") / 2))
+    near = [place(step, F.floor(distance / step) + k) for step in steps for k in (0, 1)]
+    whole = F.struct(F.lit(None).cast("long").alias("copy"), F.lit(None).cast("long").alias("step"), F.lit(None).cast("long").alias("at"))
+    return F.array_distinct(F.array(place(F.lit(0), distance), *near, whole))
 
 
 def find_benchmark_items(
@@ -140,10 +163,12 @@ def find_benchmark_items(
 
     A document holds an item when at least `least_share` of the item's template
     windows occur in it and what fills their placeholders is consistent: the
-    item's own values, one new value for each of them, or both. Returns the id, item_id,
-    share, and reworded (the values differ from the item's). Items of fewer
-    than LITERALS words that aren't placeholders, and null or empty texts, match nothing.
-    Rows with the same id are judged together. Other columns are ignored.
+    item's own values, one new value for each of them, or both. Each occurrence
+    is judged by itself, and one that passes is enough. Returns the id, item_id,
+    and of the fullest occurrence the share and reworded (its values differ from
+    the item's). Items of fewer than LITERALS words that aren't placeholders, and
+    null or empty texts, match nothing. Rows with the same id give one row for
+    each item. Other columns are ignored.
     """
     wanted = materialize(item_windows(items, item_col, "text"))
     # A bitmap of fixed size, however large the benchmark: more windows only pass more candidates to the join.
@@ -170,17 +195,20 @@ def find_benchmark_items(
                     inside = at + width <= first[row + 1]
                     for i, r in zip(at[inside].tolist(), row[inside].tolist(), strict=True):
                         found.append((start + r, int(h[i]), i - int(first[r]), _slots(shape, own, i, width)))
-            yield _rows(b.column(0), found, ["doc", "hash", "doc_pos", "doc_slots"])
+            out = _rows(b.column(0), found, ["doc", "hash", "doc_pos", "doc_slots"])
+            yield out.append_column("copy", b.column(2).take(pa.array([f[0] for f in found], pa.int64())))
 
     doc = T.StructField("doc", docs.schema[id_col].dataType)
-    schema = T.StructType([doc, *(T.StructField(n, f.dataType) for n, f in zip(("hash", "doc_pos", "doc_slots"), _WINDOWS, strict=True))])
-    seen = docs.select(id_col, text_col).mapInArrow(search, schema)
+    windows = (T.StructField(n, f.dataType) for n, f in zip(("hash", "doc_pos", "doc_slots"), _WINDOWS, strict=True))
+    # Rows may share an id; `copy` keeps the places in their texts apart.
+    seen = docs.select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(search, T.StructType([doc, *windows, T.StructField("copy", T.LongType())]))
     totals = wanted.groupBy("item").agg(F.count_distinct("pos").alias("total"))
     pairs = (
         seen.join(wanted, "hash")
         .where(F.size("slots") == F.size("doc_slots"))
-        .select("doc", "item", "pos", F.explode_outer(F.arrays_zip("slots", "doc_slots")).alias("slot"))
-        .groupBy("doc", "item")
+        .select("doc", "item", "pos", F.explode(places()).alias("place"), F.arrays_zip("slots", "doc_slots").alias("slot"))
+        .withColumn("slot", F.explode_outer("slot"))
+        .groupBy("doc", "item", "place")
         .agg(
             F.count_distinct("pos").alias("windows"),
             F.count_distinct("slot.slots").alias("old"),
@@ -189,11 +217,13 @@ def find_benchmark_items(
         )
     )
     share = F.col("windows") / F.col("total")
-    # A document may hold an item both as it is and with new values, which makes two for each old one.
+    # A place may hold an item both as it is and with new values, which makes two for each old one.
     return (
         pairs.join(totals, "item")
         .where((share >= least_share) & (F.col("pairs") <= 2 * F.col("old")))
-        .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), share.alias("share"), "reworded")
+        .groupBy("doc", "item")
+        .agg(F.max(F.struct(share.alias("share"), (~F.col("reworded")).alias("own"))).alias("best"))
+        .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.share", (~F.col("best.own")).alias("reworded"))
     )
 
 
