@@ -1,7 +1,9 @@
 """Documents that hold questions of a benchmark, also with other numbers and names.
 
 Texts become templates: numbers, names and units turn into typed placeholders.
-Windows of template words are hashed and joined with those of the benchmark.
+Windows of template words are hashed and joined with those of the benchmark, and
+so are windows of the lower-cased words themselves, which find plain copies in
+other letters or with hardly a word besides numbers.
 What stood in the placeholders is compared too: a re-parameterised question
 puts one new value for each old one throughout, a chance resemblance doesn't.
 """
@@ -25,7 +27,7 @@ UNITS = (
     "mm cm m km in ft mi miles mile feet inches mg g kg lb lbs oz ml l liters litres gallons s sec seconds minutes min "
     "hours hour h days day weeks months years percent dollars euros cents usd eur mph kmh hz khz mhz w kw v c f"
 ).split()
-#: Words in a window, and the fewest of them that must be no placeholders.
+#: Words in a window, and the fewest of them that must be no placeholders in a template. Shorter items are not searched.
 WINDOW, LITERALS = 8, 4
 #: Bits of the filter that keeps most windows of documents out of the join.
 FILTER_BITS = 1 << 24
@@ -99,19 +101,24 @@ def _slots(shape: np.ndarray, own: np.ndarray, at: int, width: int) -> list[int]
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Template windows of benchmark items: (item, hash, pos, slots, width, words); `words` is the item's length.
+    """Windows of benchmark items: (item, hash, pos, slots, width, words, plain, strong).
 
-    An item shorter than a window is one window of its own length, if it has
-    LITERALS words or more. Whether an item's first word is a name can't be
+    `words` is the item's length. A window with placeholders comes as a template
+    and as its `plain` words; it is `strong` when it has the LITERALS words that
+    a template needs, and comes only as plain words otherwise. An item shorter
+    than a window is one window of its own length, if it has LITERALS words or
+    more. Whether an item's first word is a name can't be
     told from the item, so that the first window comes both ways.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found, widths, words = [], [], []
+            found, more = [], []
             for row, text in enumerate(texts_as_bytes(b.column(1))):
                 shape, own, _, _ = template([text])
                 width = min(WINDOW, len(shape))
+                if width < LITERALS:
+                    continue
                 other = shape.copy()
                 if len(text.lstrip()) > 1 and _BIG[text.lstrip()[0]] and _SMALL[text.lstrip()[1]]:
                     other[0] = NAME
@@ -120,14 +127,19 @@ def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     for at in np.flatnonzero(literal >= LITERALS).tolist():
                         if form is shape or at == 0:
                             found.append((row, int(h[at]), at, _slots(form, own, at, width)))
-                            widths.append(width)
-                            words.append(len(shape))
+                            more.append((width, len(shape), False, True))
+                h, (_, literal) = rolled(own, width)[0], rolled(shape, width)
+                for at in np.flatnonzero(literal < width).tolist():
+                    found.append((row, int(h[at]), at, _slots(shape, own, at, width)))
+                    more.append((width, len(shape), True, bool(literal[at] >= LITERALS)))
             out = _rows(b.column(0), found, ["item", "hash", "pos", "slots"])
-            yield out.append_column("width", pa.array(widths, pa.int32())).append_column("words", pa.array(words, pa.int32()))
+            for k, (name, kind) in enumerate((("width", pa.int32()), ("words", pa.int32()), ("plain", pa.bool_()), ("strong", pa.bool_()))):
+                out = out.append_column(name, pa.array([m[k] for m in more], kind))
+            yield out
 
     item = T.StructField("item", items.schema[id_col].dataType)
-    sizes = [T.StructField(n, T.IntegerType()) for n in ("width", "words")]
-    return items.select(id_col, text_col).mapInArrow(cut, T.StructType([item, *_WINDOWS, *sizes]))
+    more = [T.StructField(n, T.IntegerType()) for n in ("width", "words")] + [T.StructField(n, T.BooleanType()) for n in ("plain", "strong")]
+    return items.select(id_col, text_col).mapInArrow(cut, T.StructType([item, *_WINDOWS, *more]))
 
 
 def places() -> Column:
@@ -161,13 +173,13 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Which documents hold which benchmark items: one row for each such pair.
 
-    A document holds an item when at least `least_share` of the item's template
-    windows occur in it and what fills their placeholders is consistent: the
+    A document holds an item when at least `least_share` of the item's windows,
+    or of those that make a template, occur in it and what fills their placeholders is consistent: the
     item's own values, one new value for each of them, or both. Each occurrence
     is judged by itself, and one that passes is enough. Returns the id, item_id,
     and of the fullest occurrence the share and reworded (its values differ from
-    the item's). Items of fewer than LITERALS words that aren't placeholders, and
-    null or empty texts, match nothing. Rows with the same id give one row for
+    the item's). Items of fewer than LITERALS words, and null or empty texts,
+    match nothing; upper and lower case differ in ASCII letters only. Rows with the same id give one row for
     each item. Other columns are ignored.
     """
     wanted = materialize(item_windows(items, item_col, "text"))
@@ -188,13 +200,15 @@ def find_benchmark_items(
                 shape, own, _, first = template(texts[start:stop])
                 for width in widths:
                     h, literal = rolled(shape, width)
-                    low = h & np.uint64(FILTER_BITS - 1)
-                    hit = (have[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                    at = np.flatnonzero(hit & (literal >= LITERALS))
-                    row = np.searchsorted(first, at, "right") - 1
-                    inside = at + width <= first[row + 1]
-                    for i, r in zip(at[inside].tolist(), row[inside].tolist(), strict=True):
-                        found.append((start + r, int(h[i]), i - int(first[r]), _slots(shape, own, i, width)))
+                    # Without placeholders, a template is the plain words.
+                    for form, able in ((h, literal >= LITERALS), (rolled(own, width)[0], literal < width)):
+                        low = form & np.uint64(FILTER_BITS - 1)
+                        hit = (have[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                        at = np.flatnonzero(hit & able)
+                        row = np.searchsorted(first, at, "right") - 1
+                        inside = at + width <= first[row + 1]
+                        for i, r in zip(at[inside].tolist(), row[inside].tolist(), strict=True):
+                            found.append((start + r, int(form[i]), i - int(first[r]), _slots(shape, own, i, width) if form is h else []))
             out = _rows(b.column(0), found, ["doc", "hash", "doc_pos", "doc_slots"])
             yield out.append_column("copy", b.column(2).take(pa.array([f[0] for f in found], pa.int64())))
 
@@ -202,21 +216,24 @@ def find_benchmark_items(
     windows = (T.StructField(n, f.dataType) for n, f in zip(("hash", "doc_pos", "doc_slots"), _WINDOWS, strict=True))
     # Rows may share an id; `copy` keeps the places in their texts apart.
     seen = docs.select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(search, T.StructType([doc, *windows, T.StructField("copy", T.LongType())]))
-    totals = wanted.groupBy("item").agg(F.count_distinct("pos").alias("total"))
+    strong = F.when(F.col("strong"), F.col("pos"))
+    totals = wanted.groupBy("item").agg(F.count_distinct("pos").alias("total"), F.count_distinct(strong).alias("strong_total"))
     pairs = (
         seen.join(wanted, "hash")
+        .withColumn("doc_slots", F.when(F.col("plain"), F.col("slots")).otherwise(F.col("doc_slots")))
         .where(F.size("slots") == F.size("doc_slots"))
-        .select("doc", "item", "pos", F.explode(places()).alias("place"), F.arrays_zip("slots", "doc_slots").alias("slot"))
+        .select("doc", "item", "pos", "strong", F.explode(places()).alias("place"), F.arrays_zip("slots", "doc_slots").alias("slot"))
         .withColumn("slot", F.explode_outer("slot"))
         .groupBy("doc", "item", "place")
         .agg(
             F.count_distinct("pos").alias("windows"),
+            F.count_distinct(strong).alias("strong_windows"),
             F.count_distinct("slot.slots").alias("old"),
             F.count_distinct("slot").alias("pairs"),
             F.coalesce(F.bool_or(F.col("slot.slots") != F.col("slot.doc_slots")), F.lit(False)).alias("reworded"),
         )
     )
-    share = F.col("windows") / F.col("total")
+    share = F.greatest(F.col("windows") / F.col("total"), F.try_divide("strong_windows", "strong_total"))
     # A place may hold an item both as it is and with new values, which makes two for each old one.
     return (
         pairs.join(totals, "item")

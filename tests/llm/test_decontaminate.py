@@ -20,3 +20,18 @@ def test_an_item_is_found_beside_versions_of_it(spark):
 
 def test_an_item_that_repeats_its_own_wording_is_found(spark):
     assert found(spark, BOXES, f"So it goes. {BOXES} The end.", "Then the box number was lost.") == {0: False}
+
+
+def test_plain_copies_are_found_in_any_letters(spark):
+    assert found(spark, TRAIN, f"SO. {TRAIN.upper()} AND SO ON", f"so. {TRAIN.lower()} and so on", TRAIN.title()) == {0: False, 1: False, 2: False}
+
+
+def test_items_made_mostly_of_numbers_are_found(spark):
+    short, long = "What is 15% of 80?", "Add up 12, 7, 31, 44, 5, 68, 90, 23, 11 and 6, then halve it."
+    assert found(spark, short, f"Tell me: {short} Quick!", "What is 20% of 90?") == {0: False}
+    assert found(spark, long, f"Tell me. {long} Quick!", "Add up 1, 2, 3, 4, 5, 6, 7, 8, 9 and 10, then rest.") == {0: False}
+
+
+def test_new_values_are_found_where_numbers_leave_few_templates(spark):
+    item = "Sort 5, 3, 8, 1, 9, 2, 7, 4, 6 and 10, and then say which of them all stands in the middle"
+    assert found(spark, item, item.replace("5, 3, 8, 1, 9, 2, 7, 4, 6 and 10", "15, 13, 18, 11, 19, 12, 17, 14, 16 and 20")) == {0: True}
