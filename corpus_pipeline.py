@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberline.llm.decontaminate import find_benchmark_items
 from emberline.llm.exact_dedup import mark_copies
@@ -23,10 +24,28 @@ from emberline.session import new_workspace
 from emberline.sources.tables import table_path
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """`docs` without the rows whose doc_id is among `ids`."""
-    gone = ids.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+#: The column that tells rows apart while a stage works: several may have the same doc_id, or none.
+ROW = "_row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a key of its own for every row, in the order of doc_id and with rows without one last.
+
+    Rows of one id differ by their place in the table, which therefore has to be a stored one.
+    """
+    doc_id = F.col("doc_id")
+    if isinstance(docs.schema["doc_id"].dataType, T.StringType):
+        ordered = F.concat(F.hex(doc_id), F.lit("00"))
+    else:  # a whole number; with its sign bit turned, its bytes sort as it does
+        ordered = F.lpad(F.hex(doc_id.cast("long").bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    place = F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0")
+    return docs.withColumn(ROW, F.unhex(F.concat(F.coalesce(F.concat(F.lit("00"), ordered), F.lit("01")), place)))
+
+
+def without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The keyed `rows` whose key isn't in `found`, as they were before they got one."""
+    gone = found.select(F.col(ROW).alias("_gone")).distinct()
+    return rows.join(gone, rows[ROW] == gone["_gone"], "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,17 +57,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of equal texts."""
-    return without(docs, mark_copies(docs).where(~F.col("kept")))
+    rows = keyed(docs)
+    return without(rows, mark_copies(rows, ROW).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    return without(docs, near_groups(docs, percent=80).where(~F.col("kept")))
+    rows = keyed(docs)
+    return without(rows, near_groups(rows, ROW, percent=80).where(~F.col("kept")))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    return without(docs, find_benchmark_items(docs, spark.read.parquet(table_path(data_dir, "benchmark"))))
+    rows = keyed(docs)
+    return without(rows, find_benchmark_items(rows, spark.read.parquet(table_path(data_dir, "benchmark")), ROW))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
