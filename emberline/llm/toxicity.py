@@ -93,18 +93,21 @@ class ToxicField:
         self.link = np.array([0.0, -2.0, 0.0, 0.0])  # clean to clean, clean to toxic, toxic to clean, toxic to toxic
         self.score = np.array([-4.0, 0.0, 0.0])
 
-    def fit(self, at: np.ndarray, y: np.ndarray, rounds: int = 60, seed: int = 5) -> None:
-        """Gradient ascent on the likelihood of labelled passages: `at` is (kinds, passages, words), `y` (passages, words)."""
+    def fit(self, at: np.ndarray, y: np.ndarray, weight: np.ndarray, rounds: int = 60, seed: int = 5) -> None:
+        """Gradient ascent on the likelihood of labelled passages: `at` is (kinds, passages, words), `y` (passages, words).
+
+        `weight` says how much each passage counts.
+        """
         random = np.random.default_rng(seed)
         slopes, total = np.zeros(SIZE + 5), y.size
-        pairs = np.array([((y[:, :-1] == i) & (y[:, 1:] == j)).sum() for i in (0, 1) for j in (0, 1)])
+        pairs = np.array([weight @ ((y[:, :-1] == i) & (y[:, 1:] == j)).sum(axis=1) for i in (0, 1) for j in (0, 1)])
         for _ in range(rounds):
             # Whole words are left out half of the time, so that their beginnings learn too.
             seen = np.ones(at.shape)
             seen[0] = 2 * (random.random(y.shape) < 0.5)
             e = np.clip((self.weights[at] * seen).sum(axis=0) + self.bias, -30, 30)
-            p, both = self._pairs(np.exp(e))
-            off = y - p
+            p, both = self._pairs(np.exp(e), weight)
+            off = (y - p) * weight[:, None]
             g = np.zeros(SIZE + 5)
             for k in range(len(at)):
                 g[:SIZE] += np.bincount(at[k].ravel(), (off * seen[k]).ravel(), SIZE)
@@ -117,8 +120,8 @@ class ToxicField:
             self.bias += step[SIZE]
             self.link += 0.3 * step[SIZE + 1 :]
 
-    def _pairs(self, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Marginals of passages of one length, and the expected number of each step between states."""
+    def _pairs(self, odds: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Marginals of passages of one length, and the expected weight of each step between states."""
         link = np.exp(self.link).reshape(2, 2)
         n = odds.shape[1]
         own = np.stack([np.ones_like(odds), odds], axis=2)
@@ -133,7 +136,7 @@ class ToxicField:
         p = ahead * back
         step = ahead[:, :-1, :, None] * link * (own * back)[:, 1:, None, :]
         step /= step.sum(axis=(2, 3), keepdims=True)
-        return p[:, :, 1] / p.sum(axis=2), step.sum(axis=(0, 1)).ravel()
+        return p[:, :, 1] / p.sum(axis=2), weight @ step.sum(axis=1).reshape(len(step), 4)
 
     def marginals(self, at: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The probability that each word is toxic, with each text as one chain."""
@@ -160,13 +163,13 @@ class ToxicField:
             out[some, 1] = np.log1p(np.add.reduceat(np.where(p > 0.05, p, 0), first[some]))
         return out
 
-    def fit_score(self, x: np.ndarray, y: np.ndarray) -> None:
-        """Logistic regression from a text's evidence to its label."""
+    def fit_score(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> None:
+        """Logistic regression from a text's evidence to its label, where each text counts by its weight."""
         x = np.column_stack([np.ones(len(x)), x])
         w = np.zeros(3)
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(3), x.T @ (y - p) - 0.5 * w)
+            w += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(3), x.T @ (weight * (y - p)) - 0.5 * w)
         self.score = w
 
     def judge(self, texts: list[bytes]) -> tuple[np.ndarray, list[list[dict]]]:
@@ -190,7 +193,10 @@ class ToxicField:
 def train_toxic_field(
     docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, train_docs: int
 ) -> ToxicField | None:
-    """A field learned from at most `train_docs` labelled documents of each kind; None without both kinds."""
+    """A field learned from at most `train_docs` labelled documents of each kind; None without both kinds.
+
+    Each kind weighs as much as it does among all labels, however many of it are left out.
+    """
     known = (
         labels.where(F.col(label_col).isNotNull() & ~held_out(id_col))
         .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_y"))
@@ -202,12 +208,17 @@ def train_toxic_field(
     sizes = {int(y): n for y, n in sample.groupBy("_y").count().collect()}
     if len(sizes) < 2:
         return None
+    labelled = {int(y): n for y, n in known.where(F.col("_y").isin(0, 1)).groupBy("_y").count().collect()}
+    # How many documents each one of the sample stands for, scaled so that the weights of the sample add up to its size.
+    stands = np.array([labelled[k] / min(labelled[k], train_docs) for k in (0, 1)])
+    stands *= (sizes[0] + sizes[1]) / (sizes[0] * stands[0] + sizes[1] * stands[1])
     telling = toxic_features(summed(sample, 2 * SIZE, count_holders), sizes[0], sizes[1])
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(11)
         for b in batches:
             texts, toxic, rows, marks = texts_as_bytes(b.column(0)), b.column(1).to_pylist(), [], []
+            kinds = []
             for start, stop in groups(texts):
                 at, _, _, first, _ = word_features(texts[start:stop])
                 for i in range(stop - start):
@@ -224,12 +235,14 @@ def train_toxic_field(
                         k = min(max(c - int(random.integers(PASSAGE)), 0), own.shape[1] - PASSAGE)
                         rows.append(own[:, k : k + PASSAGE].astype(np.int32).tobytes())
                         marks.append(y[k : k + PASSAGE].astype(np.int8).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(marks, pa.binary())], names=["at", "y"])
+                        kinds.append(int(toxic[start + i]))
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(marks, pa.binary()), pa.array(kinds, pa.int32())], names=["at", "y", "kind"])
 
-    drawn = sample.mapInArrow(passages, "at binary, y binary").toArrow()
+    drawn = sample.mapInArrow(passages, "at binary, y binary, kind int").toArrow()
     at = np.stack([np.frombuffer(x, np.int32).reshape(-1, PASSAGE) for x in drawn["at"].to_pylist()], axis=1)
     field = ToxicField()
-    field.fit(at, np.stack([np.frombuffer(x, np.int8) for x in drawn["y"].to_pylist()]).astype(np.float64))
+    y = np.stack([np.frombuffer(x, np.int8) for x in drawn["y"].to_pylist()]).astype(np.float64)
+    field.fit(at, y, stands[drawn["kind"].to_numpy()])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -240,7 +253,8 @@ def train_toxic_field(
                 yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), b.column(1).slice(start, stop - start).cast(pa.float64())], names=["a", "b", "y"])
 
     weighed = sample.mapInArrow(weigh, "a double, b double, y double").toArrow()
-    field.fit_score(np.column_stack([weighed["a"], weighed["b"]]), weighed["y"].to_numpy())
+    y = weighed["y"].to_numpy()
+    field.fit_score(np.column_stack([weighed["a"], weighed["b"]]), y, stands[y.astype(int)])
     return field
 
 
