@@ -3,8 +3,8 @@
 Every text is scanned for values assigned to a password-like name, for cloud
 access keys, for long hexadecimal strings, and for other long mixed strings
 that might be keys. A value that many owners hold is an example copied from
-documentation; a value that one owner alone holds is likely a live credential,
-and such a mixed string is then reported as a finding too.
+documentation; a value that one owner alone holds is likely a live credential.
+A mixed string is reported as a finding too, unless it is such an example.
 """
 
 from __future__ import annotations
@@ -78,8 +78,10 @@ def find_secrets(
     Returns one row per input row: the id and `spans`, an array of (start,
     kind, end, owners, repos, live) in order of start, then kind. Offsets are
     code points, the end exclusive; kind is an index of KINDS; `live` says that
-    one owner alone holds the value. Mixed strings are findings only when live.
-    `example` marks values of at least `example_owners` owners.
+    one owner alone holds the value. `example` marks values of at least
+    `example_owners` owners. Mixed strings are findings unless they are
+    examples; for them, a text that several owners have copied speaks for one
+    owner only, since a leak that is copied is still a leak.
 
     A null or empty text has no findings; a missing owner or repository counts
     as one of its own. Other columns are ignored.
@@ -90,21 +92,31 @@ def find_secrets(
             F.col(id_col).alias("_id"),
             F.struct(F.col(owner_col).alias("x")).alias("_owner"),
             F.struct(F.col(owner_col).alias("x"), F.col(repo_col).alias("y")).alias("_repo"),
+            F.xxhash64(text_col).alias("_text"),
             scan(F.col(text_col)).alias("_found"),
         ).withColumn("_row", F.monotonically_increasing_id())
     )
-    each = rows.select("_row", "_owner", "_repo", F.explode("_found").alias("f")).select("_row", "_owner", "_repo", "f.*")
+    held = ["_row", "_owner", "_repo", "_text"]
+    each = rows.select(*held, F.explode("_found").alias("f")).select(*held, "f.*")
     # Distinct holders first: a value that fills the table is one row per holder and task after that.
     reach = (
         each.select("value", "_owner", "_repo").distinct()
         .groupBy("value").agg(F.count_distinct("_owner").alias("owners"), F.count_distinct("_repo").alias("repos"))
     )
+    # Owners by texts of their own, and one more for each text that several have: as many as wrote of the value by themselves.
+    authors = (
+        each.where(F.col("kind") == KINDS.index("owned")).select("value", "_text", "_owner").distinct()
+        .groupBy("value", "_text").agg(F.count("*").alias("n"), F.min("_owner").alias("_owner"))
+        .groupBy("value").agg((F.count_distinct(F.when(F.col("n") == 1, F.col("_owner"))) + F.count_if(F.col("n") > 1)).alias("authors"))
+    )
+    reach = reach.join(authors, "value", "left")
     reach = materialize(reach)  # a stored side lets the join below split a value that is everywhere
     judged = (
         each.join(reach, "value")
         .withColumn("live", F.col("owners") == 1)
-        .withColumn("example", F.col("owners") >= example_owners)
-        .where((F.col("kind") < KINDS.index("owned")) | F.col("live"))
+        .withColumn("owned", F.col("kind") == KINDS.index("owned"))
+        .withColumn("example", F.when(F.col("owned"), F.least("owners", "authors")).otherwise(F.col("owners")) >= example_owners)
+        .where(~F.col("owned") | ~F.col("example"))
         .groupBy("_row")
         .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "owners", "repos", "live", "example"))).alias("spans"))
     )
