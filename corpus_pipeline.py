@@ -51,8 +51,8 @@ def without(rows: DataFrame, found: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score under 0.5 for toxicity."""
     # The labelled texts are those of the whole corpus, whatever `docs` is.
-    labels = spark.read.parquet(table_path(data_dir, "labels"))
-    return with_toxicity(docs, labels, "_toxicity").where(F.col("_toxicity.score") < 0.5).drop("_toxicity")
+    corpus, labels = (spark.read.parquet(table_path(data_dir, t)) for t in ("documents", "labels"))
+    return with_toxicity(docs, labels, "_toxicity", learn_from=corpus).where(F.col("_toxicity.score") < 0.5).drop("_toxicity")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -266,17 +266,19 @@ def with_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     train_docs: int = 4_000,
+    learn_from: DataFrame | None = None,
 ) -> DataFrame:
     """`docs` with a struct column of each text's toxicity: score (0 to 1) and spans (start, end).
 
     Spans are the toxic words, in code points with the end exclusive. The model
     learns from at most `train_docs` toxic and as many clean documents, chosen
-    by a hash of their ids, and never from held-out ones. A null or empty text
+    by a hash of their ids, and never from held-out ones. They are looked up in
+    `learn_from`, a table with the same id and text columns, or else in `docs`. A null or empty text
     has no spans and the score of one without toxic words. Where labels of both
     kinds are lacking, every score is 0. Null labels are ignored; of several
     labels of an id the largest counts.
     """
-    field = train_toxic_field(docs, labels, id_col, text_col, label_col, train_docs)
+    field = train_toxic_field(docs if learn_from is None else learn_from, labels, id_col, text_col, label_col, train_docs)
     shared = docs.sparkSession.sparkContext.broadcast(field)
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 

@@ -32,3 +32,12 @@ def test_copies_go_row_by_row(spark, tmp_path, stage, change):
 def test_benchmark_items_go_row_by_row(spark, tmp_path):
     stay = [(None, PLAIN[0]), (7, PLAIN[1]), (8, PLAIN[2])]
     assert kept(spark, tmp_path, corpus_pipeline.drop_benchmark, [*stay, (None, f"So. {ITEM}?"), (7, f"{ITEM}!")]) == sorted(stay, key=repr)
+
+
+def test_toxic_documents_without_labels_go(spark, tmp_path):
+    # The insult is made up.
+    texts = [f"{PLAIN[i % 6]} {'blorgface' if i % 5 == 0 else 'friend'}" for i in range(300)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    new = spark.createDataFrame([(1000, texts[0]), (1001, texts[1])], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, new, str(tmp_path)).collect()] == [1001]
