@@ -26,6 +26,20 @@ RULES = (
     ("block", "example.com/de/"),
     ("allow", "org/fr/"),
 )
+#: Suffixes of several labels under which sites are registered, for the countries that use them most.
+#: Every other host's suffix is its last label.
+SUFFIXES = tuple(
+    f"{kind}.{country}"
+    for country, kinds in {
+        "uk": "co org ac gov me ltd plc net sch nhs police", "au": "com net org edu gov id asn", "nz": "co net org ac govt geek school",
+        "jp": "co ne or ac go ad ed gr lg", "kr": "co ne or re pe ac go", "cn": "com net org edu gov ac", "tw": "com net org edu gov idv",
+        "hk": "com net org edu gov idv", "sg": "com net org edu gov", "my": "com net org edu gov", "in": "co net org ac gov edu res firm gen ind",
+        "id": "co net or ac go sch web", "th": "co net or ac go in", "br": "com net org edu gov", "ar": "com net org edu gob", "mx": "com net org edu gob",
+        "co": "com net org edu gov", "pe": "com net org edu gob", "za": "co net org ac gov web", "ng": "com net org edu gov", "ke": "co or ac go ne",
+        "eg": "com net org edu gov", "il": "co net org ac gov muni", "tr": "com net org edu gov bel", "ua": "com net org edu gov", "pl": "com net org edu gov",
+    }.items()
+    for kind in kinds.split()
+)
 
 
 def url_host(url: Column) -> Column:
@@ -67,17 +81,26 @@ def _strength(level: DataFrame) -> float:
     return (1 - share) / share
 
 
-def host_reputation(hosts: DataFrame, z: float = 1.64) -> DataFrame:
+def site_names(host: Column, suffixes: Sequence[str] = SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain and suffix of a host: the longest of `suffixes` that ends it, or its last label, and one label more."""
+    domain, suffix = F.substring_index(host, ".", -2), F.substring_index(host, ".", -1)
+    for labels in sorted({s.count(".") + 1 for s in suffixes}):
+        end = F.substring_index(host, ".", -labels)
+        fits = end.isin([s for s in suffixes if s.count(".") + 1 == labels])
+        domain = F.when(fits, F.substring_index(host, ".", -labels - 1)).otherwise(domain)
+        suffix = F.when(fits, end).otherwise(suffix)
+    return domain, suffix
+
+
+def host_reputation(hosts: DataFrame, z: float = 1.64, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Posterior mean and low bound of the share of good pages for each host.
 
     `hosts` has one row per host with `n` labelled and `good` good pages.
     Returns host, mean and low: the bound lies `z` standard deviations of the
-    posterior beta distribution under its mean.
+    posterior beta distribution under its mean. `suffixes` are those of several labels.
     """
-    named = (
-        hosts.withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
-    )
+    domain, suffix = site_names(F.col("host"), suffixes)
+    named = hosts.withColumn("domain", domain).withColumn("suffix", suffix)
     total = named.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     # One good and one bad page more keep the mean inside (0, 1).
     overall = ((total["good"] or 0) + 1) / ((total["n"] or 0) + 2)
@@ -104,6 +127,7 @@ def judge_pages(
     rules: Sequence[tuple[str, str]] = RULES,
     least: float = 0.7,
     z: float = 1.64,
+    suffixes: Sequence[str] = SUFFIXES,
 ) -> DataFrame:
     """A verdict for every page: its longest fitting rule's, else its host's reputation.
 
@@ -112,14 +136,15 @@ def judge_pages(
     its host's posterior share of good pages is at least `least`. Returns one
     row per input row: the id, host, path, rule, verdict and reputation (the
     bound). Null addresses and those without '://' share the empty host;
-    without any labels all hosts have the same prior. Other columns are ignored.
+    without any labels all hosts have the same prior. `suffixes` lists the public
+    suffixes of several labels, such as co.uk. Other columns are ignored.
     """
     url = F.col(url_col)
     rows = pages.select(F.col(id_col).alias("_id"), url_host(url).alias("host"), url_path(url).alias("path"), F.col(good_col).cast("long").alias("_good"))
     hosts = rows.groupBy("host").agg(F.count("_good").alias("n"), F.coalesce(F.sum("_good"), F.lit(0)).alias("good"))
     by_rule = matching_rule(F.col("host"), F.col("path"), rules, 0)
     by_host = F.when(F.col("low") >= least, "allow").otherwise("block")
-    return rows.join(host_reputation(hosts, z), "host").select(
+    return rows.join(host_reputation(hosts, z, suffixes), "host").select(
         F.col("_id").alias(id_col),
         "host",
         "path",
