@@ -32,9 +32,28 @@ def minutes_text(c: Column) -> Column:
     return F.call_function("format_number", c, F.lit("0.00"))
 
 
+#: Minutes up to here are summed exactly; feeds carry absurd values beyond it, which are summed as doubles.
+EXACT_MINUTES = 1e9
+
+
 def hundredths(c: Column) -> Column:
-    """Exact integer hundredths of a value already rounded to two decimals."""
-    return F.round(c * 100).cast("long")
+    """Exact integer hundredths of a value already rounded to two decimals, null from EXACT_MINUTES on."""
+    return F.when(F.abs(c) < EXACT_MINUTES, F.round(c * 100).cast("long"))
+
+
+def beyond(c: Column) -> Column:
+    """The values that `hundredths` leaves out."""
+    return F.when(F.abs(c) >= EXACT_MINUTES, c)
+
+
+def total_hundredths(hundredths_sum: Column, beyond_sum: Column) -> Column:
+    """All values' sum in hundredths, from the sums of their hundredths and of those beyond."""
+    return F.coalesce(hundredths_sum, F.lit(0)).cast("double") + F.coalesce(beyond_sum, F.lit(0.0)) * 100
+
+
+def mean_of_sums(hundredths_sum: Column, beyond_sum: Column, n: Column) -> Column:
+    """Mean of `n` values from the same sums; null for none."""
+    return F.try_divide(total_hundredths(hundredths_sum, beyond_sum), n * F.lit(100.0))
 
 
 def mean_of_rounded(c: Column) -> Column:
@@ -43,4 +62,4 @@ def mean_of_rounded(c: Column) -> Column:
     Sums exact integer hundredths, so the result does not depend on how rows
     are split over partitions or batches, then divides once.
     """
-    return F.sum(hundredths(c)).cast("double") / (F.count(c) * F.lit(100.0))
+    return mean_of_sums(F.sum(hundredths(c)), F.sum(beyond(c)), F.count(c))

@@ -44,19 +44,24 @@ def time_of_day_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     share_explained is the variation between period means over all variation;
     f_value is the F statistic of a one-way analysis of variance. Both come
     from exact sums of hundredths of minutes, so that constant times give
-    exactly no variation. Facts without a period are left out.
+    exactly no variation; a city with times too large for that is summed in
+    doubles. Facts without a period are left out.
     """
-    h = hundredths(F.col("response_time")).cast("decimal(19,0)")
-    cells = (
-        both_cities(spark, data_dir).where(F.col("period") != UNKNOWN_PERIOD)
-        .groupBy("city", "period")
-        .agg(F.count("*").alias("n"), F.sum(h).cast("decimal(19,0)").alias("s"), F.sum(h * h).alias("q"))
+    h, rough = hundredths(F.col("response_time")).cast("decimal(19,0)"), F.col("response_time") * 100
+    cells = both_cities(spark, data_dir).groupBy("city", "period").agg(
+        F.count("*").alias("n"), F.sum(h).cast("decimal(19,0)").alias("s"), F.sum(h * h).alias("q"),
+        F.count(h).alias("exact"), F.sum(rough).alias("rs"), F.sum(rough * rough).alias("rq"),
     )
+    # Stored before the filter, which Spark would otherwise push down to the facts and parse each clock once more for.
+    cells = materialize(cells).where(F.col("period") != UNKNOWN_PERIOD)
     city = Window.partitionBy("city")  # twelve rows
     n, s = F.col("n").cast("decimal(18,0)"), F.col("s")
     all_n, all_s = F.sum("n").over(city).cast("decimal(18,0)"), F.sum("s").over(city).cast("decimal(19,0)")
-    apart = (s * all_n - all_s * n).cast("double") / all_n.cast("double")
-    within = (n * F.col("q") - s * s).cast("double") / F.col("n")
+    exact = F.sum(F.col("n") - F.col("exact")).over(city) == 0
+    apart = F.when(exact, (s * all_n - all_s * n).cast("double") / all_n.cast("double")).otherwise(
+        F.col("rs") - F.sum("rs").over(city) * F.col("n") / F.sum("n").over(city)
+    )
+    within = F.when(exact, (n * F.col("q") - s * s).cast("double") / F.col("n")).otherwise(F.col("rq") - F.col("rs") * F.col("rs") / F.col("n"))
     sums = (
         cells.select("city", "n", (apart * apart / F.col("n")).alias("b"), within.alias("w"))
         .groupBy("city")

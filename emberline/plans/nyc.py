@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.numbers import decimal_value, hundredths, mean_of_rounded, round2
+from emberline.functions.numbers import beyond, decimal_value, hundredths, mean_of_rounded, round2, total_hundredths
 from emberline.functions.text import iso_date_part, iso_time_part, period_bucket
 from emberline.operators import analytics, clean, model
 from emberline.operators import reports as rep
@@ -360,10 +360,11 @@ def response_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     import numpy as np
 
     facts = analytics.with_period(clean.nyc_facts(records(spark, data_dir), ["incident_borough"]))
+    minutes = F.col("response_time")
     cells = (
         facts.where(F.col("incident_borough").isNotNull())
         .groupBy("incident_borough", "period")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(hundredths(F.col("response_time"))).alias("h"))
+        .agg(F.count(F.lit(1)).alias("n"), total_hundredths(F.sum(hundredths(minutes)), F.sum(beyond(minutes))).alias("h"))
     )
     # One row per borough, with a cell for each of its periods.
     boroughs = materialize(

@@ -11,12 +11,12 @@ rescan of all loaded facts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.numbers import hundredths
+from emberline.functions.numbers import beyond, hundredths, mean_of_sums
 from emberline.sources.schemas import TABLE_SCHEMAS
 from emberline.sources.tables import is_directory, path_exists, table_path
 
@@ -69,34 +69,40 @@ def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint
     query.start().awaitTermination()
 
 
-def period_partials(facts: DataFrame) -> DataFrame:
-    """(period, fires, hundredths) of one batch of facts with a period."""
-    return facts.groupBy("period").agg(
-        F.count(F.lit(1)).alias("fires"), F.sum(hundredths(F.col("response_time"))).alias("hundredths")
+def partial_sums(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """fires, hundredths and beyond of one batch of facts per value of `keys`: sums that add up to a mean."""
+    minutes = F.col("response_time")
+    return facts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("fires"), F.sum(hundredths(minutes)).alias("hundredths"), F.sum(beyond(minutes)).alias("beyond")
     )
 
 
-def running_totals(spark: SparkSession, folder: str, partials: DataFrame, batch_id: int) -> None:
+def period_partials(facts: DataFrame) -> DataFrame:
+    """The partial sums of one batch of facts with a period."""
+    return partial_sums(facts, ["period"])
+
+
+def running_totals(spark: SparkSession, folder: str, partials: DataFrame, batch_id: int, keys: Sequence[str] = ("period",)) -> None:
     """Store the totals after `batch_id`: the previous batch's totals plus this batch's partials.
 
     Micro-batch ids are consecutive and a replayed batch keeps its id, so the
     totals after batch N are always built from those after N-1, and each
     refresh costs one batch's worth of work however long the stream has run.
     """
+    both = partials.drop(BATCH)
     prior = f"{folder}/{BATCH}={batch_id - 1}"
-    both = partials.select("period", "fires", "hundredths")
     if batch_id > 0 and path_exists(spark, prior):
-        both = spark.read.parquet(prior).select("period", "fires", "hundredths").unionByName(both)
+        both = spark.read.parquet(prior).unionByName(both)
     elif batch_id > 0 and path_exists(spark, folder):
         # No totals right before this batch: take the latest earlier ones.
-        both = latest_totals(spark, folder, before=batch_id).unionByName(both)
-    totals = both.groupBy("period").agg(F.sum("fires").alias("fires"), F.sum("hundredths").alias("hundredths"))
-    write_batch(totals, folder, batch_id)
+        both = latest_totals(spark, folder, before=batch_id).unionByName(both, allowMissingColumns=True)
+    sums = [F.sum(c).alias(c) for c in both.columns if c not in keys]
+    write_batch(both.groupBy(*keys).agg(*sums), folder, batch_id)
 
 
 def latest_totals(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
     """The totals stored by the most recent batch (before `before`, if given)."""
-    schema = "period string, fires long, hundredths long"
+    schema = "period string, fires long, hundredths long, beyond double"
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     stored = spark.read.parquet(folder)
@@ -105,12 +111,9 @@ def latest_totals(spark: SparkSession, folder: str, before: int | None = None) -
     last = stored.agg(F.max(BATCH)).first()[0]
     if last is None:
         return spark.createDataFrame([], schema)
-    return stored.where(F.col(BATCH) == last).select("period", "fires", "hundredths")
+    return stored.where(F.col(BATCH) == last).drop(BATCH)
 
 
-def current_period_means(partials: DataFrame) -> DataFrame:
-    """(period, fires, avg_response_time) from all batches' partial sums."""
-    return partials.groupBy("period").agg(
-        F.sum("fires").alias("fires"),
-        (F.sum("hundredths").cast("double") / (F.sum("fires") * F.lit(100.0))).alias("avg_response_time"),
-    )
+def current_period_means(totals: DataFrame) -> DataFrame:
+    """(period, fires, avg_response_time) from the totals of all batches."""
+    return totals.select("period", "fires", mean_of_sums(F.col("hundredths"), F.col("beyond"), F.col("fires")).alias("avg_response_time"))
