@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,3 +49,20 @@ def nearest_rank_quantiles(facts: DataFrame, group: str, value: str, qs: dict[st
         k = F.floor((F.col("_n") * num + (den - 1)) / den)  # ceil(n * num / den), exact in integers
         aggs.append(F.min(F.when(F.col("_cum") >= k, F.col(value))).alias(name))
     return ranked.groupBy(group).agg(*aggs)
+
+
+def running_sums(df: DataFrame, group: Sequence[str], at: str, part: Column, sums: dict[str, Column]) -> DataFrame:
+    """Add, for each name in `sums`, the sum of its column over the group's rows up to this one in the order of `at`.
+
+    `at` differs between the rows of a group. `part` must not fall as `at`
+    rises; each part of a group is summed in a task of its own, and one row for
+    each part carries the sum on to the next, so that a group may hold most rows.
+    """
+    keys = [*group, "_part"]
+    cut = df.withColumn("_part", part).withColumns({f"_{k}": c for k, c in sums.items()})
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cut.groupBy(*keys).agg(*(F.sum(f"_{k}").alias(f"_{k}") for k in sums))
+    starts = starts.select(*keys, *(F.coalesce(F.sum(f"_{k}").over(before), F.lit(0)).alias(f"_start_{k}") for k in sums))
+    inside = Window.partitionBy(*keys).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
+    added = {k: F.col(f"_start_{k}") + F.coalesce(F.sum(f"_{k}").over(inside), F.lit(0)) for k in sums}
+    return cut.join(starts, keys).withColumns(added).drop("_part", *(f"_{k}" for k in sums), *(f"_start_{k}" for k in sums))

@@ -11,6 +11,7 @@ from emberline.functions.text import iso_date_part, iso_time_part, period_bucket
 from emberline.operators import analytics, clean, model
 from emberline.operators import reports as rep
 from emberline.operators.keys import number_rows, number_small
+from emberline.operators.merge import extend_history, keep_latest, upsert
 from emberline.session import materialize, new_workspace
 from emberline.sources import report_files, schemas
 from emberline.sources.tables import max_or_zero, overwrite, read_landed, read_stored
@@ -336,8 +337,6 @@ def table_overwrite(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def nyc_fires_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each incident once, in its latest accepted version, upserted into a stored table."""
-    from emberline.operators.merge import keep_latest, upsert
-
     facts = clean.nyc_facts(records(spark, data_dir), ["starfire_incident_id", "incident_borough"])
     latest = keep_latest(facts.withColumnRenamed("seq", "last_seq"), ["starfire_incident_id"], "last_seq", largest=True)
     path = f"{out or new_workspace(spark, 'nyc-upsert')}/nyc_fires_by_incident"
@@ -347,6 +346,21 @@ def nyc_fires_upsert(spark: SparkSession, data_dir: str, out: str | None = None)
     )
 
 
+def nyc_fires_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every version of each NYC fire and the records between which it held, merged into a stored table.
+
+    The fires as known after record s are the versions with from_seq up to s
+    and until_seq null or above s.
+    """
+    facts = clean.nyc_facts(records(spark, data_dir), ["starfire_incident_id", "incident_borough", "fetched_at"])
+    path = f"{out or new_workspace(spark, 'nyc-history')}/nyc_fires_history"
+    state = ["date", "time", "response_time", "incident_borough"]
+    extend_history(spark, facts, path, "starfire_incident_id", "seq", state)
+    return spark.read.parquet(path).select(
+        "starfire_incident_id", "version", F.col("seq").alias("from_seq"), F.col("until").alias("until_seq"), F.col("fetched_at").alias("landed_at"), *state
+    )
+
+
 def response_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of response_time = a[period] + b[borough].
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.numbers import mean_of_sums
+from emberline.functions.text import period_bucket
+from emberline.operators import analytics, clean
 from emberline.operators import reports as rep
 from emberline.plans import la, nyc
-from emberline.session import new_workspace
+from emberline.session import materialize, new_workspace
 from emberline.sources import report_files
 from emberline.sources.tables import read_landed
+from emberline.streaming.ingest import partial_sums
 
 
 def _sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +69,43 @@ def report_period_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.section_period_rows(saved_lines(spark, data_dir))
 
 
+def saved_report_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.005001) -> DataFrame:
+    """Each value of the saved reports beside the one that the records landed by then give.
+
+    Records are first summed per value and landing time. Reports take their
+    place in the same order of time, where running sums give them what had
+    landed, so that records are read once for all reports.
+    """
+    lines = saved_lines(spark, data_dir)
+    counts = rep.count_entries(lines).select("report_id", "written_at", F.inline("entries"))
+    means = rep.period_entries(lines).select("report_id", "written_at", F.inline("entries"))
+    entry = ["report_id", "written_at", "line_no"]
+    saved = materialize(
+        counts.select(*entry, F.lit("fires").alias("section"), F.col("neighborhood").alias("label"), F.col("num_fires").cast("double").alias("saved"))
+        .unionByName(means.select(*entry, F.lower("city").alias("section"), F.col("period").alias("label"), F.col("avg_minutes").alias("saved")))
+    )
+    fires = clean.nyc_facts(nyc.records(spark, data_dir), ["incident_borough", "fetched_at"])
+    units = clean.la_facts(la.records(spark, data_dir), ["fetched_at"])
+    at = ["section", "label", "at"]
+
+    def landed(facts: DataFrame, section: str, label: Column) -> DataFrame:
+        return partial_sums(facts.select(F.lit(section).alias("section"), label.alias("label"), F.col("fetched_at").alias("at"), "response_time"), at)
+
+    period = period_bucket(F.col("time"))
+    events = landed(fires, "fires", F.col("incident_borough")).unionByName(landed(fires, "nyc", period)).unionByName(landed(units, "la", period))
+    asked = saved.select("section", "label", F.col("written_at").alias("at")).distinct()
+    sums = ["fires", "hundredths", "beyond"]
+    timeline = events.unionByName(asked, allowMissingColumns=True).groupBy(*at).agg(*(F.sum(c).alias(c) for c in sums))
+    month = F.year("at") * 12 + F.month("at")
+    known = analytics.running_sums(timeline, ["section", "label"], "at", month, {f"all_{c}": F.col(c) for c in sums})
+    mean = mean_of_sums(F.col("all_hundredths"), F.col("all_beyond"), F.when(F.col("all_fires") > 0, F.col("all_fires")))
+    value = F.when(F.col("section") == "fires", F.col("all_fires").cast("double")).otherwise(mean)
+    known = known.select("section", "label", F.col("at").alias("written_at"), value.alias("recomputed"))
+    return saved.join(known, ["section", "label", "written_at"], "left").select(
+        "report_id", "line_no", "section", "label", "saved", "recomputed", (F.abs(F.col("saved") - F.col("recomputed")) <= tolerance).alias("agrees")
+    )
+
+
 def report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved report: sections present, readable and unreadable lines."""
     body, none = F.col("body"), F.lit(0)
