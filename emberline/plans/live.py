@@ -20,7 +20,7 @@ from emberline.plans.nyc import report_sections_nyc
 from emberline.session import materialize, new_workspace
 from emberline.sources import report_files
 from emberline.sources.tables import path_exists
-from emberline.streaming.ingest import BATCH, latest_totals, partial_sums, read_batches, run, running_totals, stream_table, write_batch
+from emberline.streaming.ingest import BATCH, latest_totals, partial_sums, run, running_totals, stream_table, write_batch
 
 #: File ids in one partition of the list of loaded files; new responses touch the last few.
 IDS_IN_SPAN = 10_000
@@ -97,9 +97,7 @@ def live_feed_report(spark: SparkSession, data_dir: str, out: str | None = None,
         files.unpersist()
 
     run(stream_table(spark, data_dir, "feed_pages", max_files), handle, f"{out}/checkpoint")
-    if not path_exists(spark, f"{out}/totals"):
-        return spark.createDataFrame([], "section_no int, label string, value double")
-    return _report_values(latest_totals(spark, f"{out}/totals"))
+    return _report_values(latest_totals(spark, f"{out}/totals", keys="section_no int, label string"))
 
 
 def _report_values(totals: DataFrame) -> DataFrame:
@@ -180,6 +178,4 @@ def live_city_comparison(
         )
 
     run(_both_cities(spark, data_dir, max_files), handle, f"{out}/checkpoint")
-    if not path_exists(spark, f"{out}/totals"):
-        return read_batches(spark, f"{out}/totals", "period string, nyc_incidents long, la_incidents long, nyc_avg double, la_avg double, diff double").drop(BATCH)
-    return compared(latest_totals(spark, f"{out}/totals"))
+    return compared(latest_totals(spark, f"{out}/totals", keys="city string, period string"))

@@ -100,9 +100,9 @@ def running_totals(spark: SparkSession, folder: str, partials: DataFrame, batch_
     write_batch(both.groupBy(*keys).agg(*sums), folder, batch_id)
 
 
-def latest_totals(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
-    """The totals stored by the most recent batch (before `before`, if given)."""
-    schema = "period string, fires long, hundredths long, beyond double"
+def latest_totals(spark: SparkSession, folder: str, before: int | None = None, keys: str = "period string") -> DataFrame:
+    """The totals stored by the most recent batch (before `before`, if given); none, with columns `keys`, before the first."""
+    schema = f"{keys}, fires long, hundredths long, beyond double"
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     stored = spark.read.parquet(folder)
