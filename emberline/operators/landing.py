@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.operators.keys import running_offset
+from emberline.session import materialize
 from emberline.sources.schemas import LA_BODY_RECORD, NYC_BODY_RECORD
 
 NYC_FIELDS_OUT = [
@@ -39,9 +40,23 @@ def layout(city: str, record: T.DataType) -> T.DataType:
     return T.ArrayType(T.ArrayType(record)) if city == "nyc" else T.ArrayType(record)
 
 
+#: Files listed more than once whose ids are sent to every task; beyond it, bodies are shuffled to drop copies.
+MOST_REPEATED = 1_000_000
+
+
 def unique_files(pages: DataFrame) -> DataFrame:
-    """One row per file_id; listing rows equal in file_id are copies."""
-    return pages.dropDuplicates(["file_id"])
+    """One row per file_id; listing rows equal in file_id are copies.
+
+    The few files listed more than once are found from their ids alone, so
+    that bodies stay where they are read.
+    """
+    rows = pages.withColumn("_row", F.monotonically_increasing_id())
+    repeated = rows.groupBy("file_id").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    repeated = materialize(repeated.select("file_id", "_first"))
+    if repeated.count() > MOST_REPEATED:
+        return pages.dropDuplicates(["file_id"])
+    first = F.col("_first").isNull() | (F.col("_first") == F.col("_row"))
+    return rows.join(F.broadcast(repeated), "file_id", "left").where(first).select(*pages.columns)
 
 
 def _whole_array(body: Column) -> Column:
@@ -153,7 +168,8 @@ def nyc_files_with_offsets(pages: DataFrame) -> DataFrame:
     in fetch_no order, plus page_starts, the records before each page within
     the file.
     """
-    f = parsed(pages, "nyc").where(F.col("outcome") == "ok").select("file_id", "fetch_no", "parsed")
+    # Stored once parsed, since both the counts and the records are read from it.
+    f = materialize(parsed(pages, "nyc").select("file_id", "fetch_no", "parsed")).where(F.col("parsed").isNotNull())
     f = f.withColumn("_npages", F.size("parsed")).withColumn(
         "_nrecs", F.aggregate("parsed", F.lit(0).cast("long"), lambda acc, pg: acc + F.size(pg))
     ).withColumn(
@@ -176,7 +192,7 @@ def la_sequenced_records(pages: DataFrame, start: int = 0, record: T.DataType |
     Records before each file are summed over one row per file, so numbering
     needs no window over the records themselves.
     """
-    f = parsed(pages, "la", record).where(F.col("outcome") == "ok").select("file_id", "fetch_no", "parsed")
+    f = materialize(parsed(pages, "la", record).select("file_id", "fetch_no", "parsed")).where(F.col("parsed").isNotNull())
     counts = f.select("file_id", "fetch_no", F.size("parsed").alias("_n"))
     counts = running_offset(counts, ["fetch_no", "file_id"], F.col("_n"), "first_seq")
     return f.join(counts.select("file_id", "first_seq"), "file_id").select("first_seq", F.posexplode("parsed").alias("pos", "rec")).select(
@@ -186,9 +202,13 @@ def la_sequenced_records(pages: DataFrame, start: int = 0, record: T.DataType |
 
 def flattened_pages(pages: DataFrame) -> DataFrame:
     """(page_no, pos, seq, rec) of every NYC record in landing order."""
-    f = nyc_files_with_offsets(pages)
+    return flattened_files(nyc_files_with_offsets(pages))
+
+
+def flattened_files(files: DataFrame) -> DataFrame:
+    """flattened_pages over the files that nyc_files_with_offsets gives."""
     return (
-        f.select("first_page", "first_seq", "page_starts", F.posexplode("parsed").alias("page", "_recs"))
+        files.select("first_page", "first_seq", "page_starts", F.posexplode("parsed").alias("page", "_recs"))
         .select(
             (F.col("first_page") + F.col("page")).alias("page_no"),
             (F.col("first_seq") + F.get(F.col("page_starts"), F.col("page"))).alias("_s0"),

@@ -90,7 +90,7 @@ def landing_append_page(spark: SparkSession, data_dir: str, out: str | None = No
     pages = files.select("fetch_no", "first_page", F.posexplode("parsed").alias("page", "_recs")).select(
         (F.col("first_page") + F.col("page") + first).alias("page_no"), "fetch_no", F.size("_recs").alias("records")
     )
-    flat = landing.flattened_pages(feed_pages(spark, data_dir))
+    flat = landing.flattened_files(files)
     new = flat.select((F.col("page_no") + first).alias("page_no"), "pos", (F.col("seq") + first_seq).alias("seq"), "rec.*")
     # The index goes first: a run that stops in between leaves a gap, never a number used twice.
     pages.write.mode("append").json(index)

@@ -1,8 +1,9 @@
 """The dispatch feed as a Spark data source over recorded responses.
 
 Each response of the open-data feed is one file in a landing folder laid out
-as .../fetch_no=<n>/http_status=<s>/<file>. The source plans one input
-partition per response file and parses the JSON body in the task. A filter
+as .../fetch_no=<n>/http_status=<s>/<file>. The source groups response files
+into partitions of about the same size, parses the JSON bodies in the tasks and
+hands records on in Arrow batches. A filter
 on a record field, `field = value` or `field IS NOT NULL`, is pushed into the
 source and applied while records are read, which is what the feed's own
 server-side query parameters do.
@@ -22,6 +23,7 @@ import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, InputPartition, IsNotNull
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -32,11 +34,22 @@ PUSHDOWN_CONF = "spark.sql.python.filterPushdown.enabled"
 _PART = re.compile(r"fetch_no=(-?\d+)/http_status=(-?\d+)/")
 
 
+#: Bytes of response files that one task reads, and records in one Arrow batch.
+PARTITION_BYTES = 32 << 20
+BATCH_RECORDS = 10_000
+
+
 @dataclass
-class ResponseFile(InputPartition):
+class ResponseFile:
     path: str
     fetch_no: int
     http_status: int
+    size: int
+
+
+@dataclass
+class Responses(InputPartition):
+    files: list[ResponseFile]
 
 
 def _filesystem(path: str):
@@ -58,23 +71,38 @@ def list_responses(path: str) -> list[ResponseFile]:
         m = _PART.search(info.path)
         if m:
             scheme = path.split("://", 1)[0] + "://" if "://" in path else ""
-            found.append(ResponseFile(scheme + info.path, int(m.group(1)), int(m.group(2))))
+            found.append(ResponseFile(scheme + info.path, int(m.group(1)), int(m.group(2)), info.size))
     return sorted(found, key=lambda r: (r.fetch_no, r.path))
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def _json_text(v) -> str:
+    """A parsed JSON value as compact JSON text, its numbers as they were written."""
+    if isinstance(v, Number):
+        return str(v)
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{_json_text(k)}:{_json_text(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_json_text, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
+
+
 def _as_text(v) -> str | None:
     """A JSON value as text: strings unescaped, other values as JSON text."""
-    if v is None or isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return v if v is None or isinstance(v, str) else _json_text(v)
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
 def parse_body(text: str, layout: str) -> list[list[dict]] | None:
     """Pages of records of a body, or None when it is not complete JSON in `layout`."""
     try:
-        doc = json.loads(text, parse_float=str, parse_int=str, parse_constant=str)
+        doc = json.loads(text, parse_float=Number, parse_int=Number, parse_constant=_no_constant)
     except ValueError:
         return None
     pages = doc if layout == "pages" else [doc]
@@ -105,7 +133,14 @@ class FeedReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[InputPartition]:
-        return list_responses(self.path)
+        parts, held = [], PARTITION_BYTES
+        for f in list_responses(self.path):
+            if held >= PARTITION_BYTES:
+                parts.append(Responses([]))
+                held = 0
+            parts[-1].files.append(f)
+            held += f.size
+        return parts
 
     def _keep(self, rec: dict) -> bool:
         for col, value in self.equal:
@@ -113,12 +148,22 @@ class FeedReader(DataSourceReader):
                 return False
         return all(rec.get(col) is not None for col in self.not_null)
 
-    def read(self, partition: ResponseFile):
-        if partition.http_status != 200:
+    def read(self, partition: Responses):
+        import pyarrow as pa
+
+        keys = [pa.int64(), *([pa.int32()] if self.layout == "pages" else []), pa.int32()]
+        types = keys + [pa.string()] * len(self.fields)
+        names = ["fetch_no", *(["page"] if self.layout == "pages" else []), "pos", *self.fields]
+        records = (r for f in partition.files for r in self._records(f))
+        while rows := list(islice(records, BATCH_RECORDS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+
+    def _records(self, response: ResponseFile) -> Iterator[tuple]:
+        if response.http_status != 200:
             if self.on_error == "skip":
                 return
-            raise RuntimeError(f"feed response {partition.path} has HTTP status {partition.http_status}")
-        filesystem, p = _filesystem(partition.path)
+            raise RuntimeError(f"feed response {response.path} has HTTP status {response.http_status}")
+        filesystem, p = _filesystem(response.path)
         with filesystem.open_input_stream(p) as f:
             text = f.read().decode("utf-8")
         pages = parse_body(text[:-1] if text.endswith("\n") else text, self.layout)
@@ -127,9 +172,9 @@ class FeedReader(DataSourceReader):
                 if self._keep(rec):
                     values = [_as_text(rec.get(c)) for c in self.fields]
                     if self.layout == "pages":
-                        yield (partition.fetch_no, page_no, pos, *values)
+                        yield (response.fetch_no, page_no, pos, *values)
                     else:
-                        yield (partition.fetch_no, pos, *values)
+                        yield (response.fetch_no, pos, *values)
 
 
 class FeedSource(DataSource):

@@ -1,4 +1,4 @@
-"""The feed data source: filters applied inside the source, one partition per response."""
+"""The feed data source: filters applied inside the source, responses grouped into partitions."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +64,23 @@ def test_a_failed_response_fails_the_scan_by_default(spark, scratch):
     with pytest.raises(Exception, match="503"):
         feed_jobs.feed_scan_not_null(spark, scratch, out=scratch).collect()
     assert feed_jobs.readable_arrivals(spark, scratch).count() == 0
+
+
+def test_strict_json_nested_values_and_batches(spark, scratch, monkeypatch):
+    # Made-up bodies: nested and odd values, then one with a bare NaN, which is not JSON.
+    good = '[[{"zipcode": {"a": 1.5, "b": [true, null, "x\\"é"]}, "incident_borough": "E"}, {"zipcode": 1000, "incident_borough": "E"}], []]'
+    bodies = [(1, 1, good), (2, 2, good.replace("1000", "NaN")), (3, 3, good)]
+    rows = [{"file_id": i, "city": "nyc", "fetch_no": n, "http_status": 200, "body": b} for i, n, b in bodies]
+    spark.createDataFrame([tuple(r.get(f.name) for f in FEED_PAGES.fields) for r in rows], FEED_PAGES).write.parquet(f"{scratch}/feed_pages.parquet")
+    monkeypatch.setattr(feed, "BATCH_RECORDS", 3)
+    got = feed_jobs.feed_scan_equality(spark, scratch, "incident_borough", "E", out=scratch)
+    assert got.rdd.getNumPartitions() == 1
+    want = landing_jobs.nyc_landing_ingest(spark, scratch, scratch).select("file_id", "page", "pos", "zipcode")
+    assert sorted(map(tuple, got.select("fetch_no", "page", "pos", "zipcode").collect())) == sorted(map(tuple, want.collect())) and want.count() == 4
+
+
+def test_bodies_are_not_shuffled(spark, data_root):
+    pages = landing_jobs.feed_pages(spark, f"{data_root}/odd")
+    files = unique_files(pages)
+    assert "Exchange hashpartitioning" not in formatted_plan(files)
+    assert sorted(r.file_id for r in files.collect()) == sorted({r.file_id for r in pages.collect()})
