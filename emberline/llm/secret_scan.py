@@ -41,9 +41,13 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     """
     found = [(m.start(), 0, m.end(), m[1]) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(m.start(), kind, m.end(), m[0]) for kind, p in ((1, ACCESS), (2, HEX)) for m in p.finditer(text)]
-    sure = sorted((s, e) for s, _, e, _ in found)
+    sure, at, reach = sorted((s, e) for s, _, e, _ in found), 0, 0
     for m in MIXED.finditer(text):
-        if len(set(m[0])) >= 10 and not any(s < m.end() and m.start() < e for s, e in sure):
+        # `reach` is where the findings that start before this string's end have ended, at the latest.
+        while at < len(sure) and sure[at][0] < m.end():
+            reach = max(reach, sure[at][1])
+            at += 1
+        if reach <= m.start() and len(set(m[0])) >= 10:
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 
@@ -141,10 +145,14 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def number(test):
         return F.size(F.filter("spans", test)).cast("long")
 
+    def of_kind(k):
+        # One parameter only: Spark would fill a second one with the place in the array.
+        return lambda s: s["kind"] == k
+
     base = F.filter("spans", lambda s: s["kind"] < KINDS.index("owned"))
     return found.select(
         "doc_id",
-        *(number(lambda s, k=k: s["kind"] == k).alias(f"n_{KINDS[k]}") for k in range(3)),
+        *(number(of_kind(k)).alias(f"n_{KINDS[k]}") for k in range(3)),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         number(lambda s: s["live"]).alias("n_live"),
