@@ -27,7 +27,7 @@ UNITS = (
     "mm cm m km in ft mi miles mile feet inches mg g kg lb lbs oz ml l liters litres gallons s sec seconds minutes min "
     "hours hour h days day weeks months years percent dollars euros cents usd eur mph kmh hz khz mhz w kw v c f"
 ).split()
-#: Words in a window, and the fewest of them that must be no placeholders in a template. Shorter items are not searched.
+#: Words in a window, and the fewest of them that must be no placeholders in a template.
 WINDOW, LITERALS = 8, 4
 #: Bits of the filter that keeps most windows of documents out of the join.
 FILTER_BITS = 1 << 24
@@ -106,8 +106,7 @@ def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     `words` is the item's length. A window with placeholders comes as a template
     and as its `plain` words; it is `strong` when it has the LITERALS words that
     a template needs, and comes only as plain words otherwise. An item shorter
-    than a window is one window of its own length, if it has LITERALS words or
-    more. Whether an item's first word is a name can't be
+    than a window is one window of its own length. Whether an item's first word is a name can't be
     told from the item, so that the first window comes both ways.
     """
 
@@ -117,7 +116,7 @@ def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for row, text in enumerate(texts_as_bytes(b.column(1))):
                 shape, own, _, _ = template([text])
                 width = min(WINDOW, len(shape))
-                if width < LITERALS:
+                if not width:
                     continue
                 other = shape.copy()
                 if len(text.lstrip()) > 1 and _BIG[text.lstrip()[0]] and _SMALL[text.lstrip()[1]]:
@@ -129,7 +128,7 @@ def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
                             found.append((row, int(h[at]), at, _slots(form, own, at, width)))
                             more.append((width, len(shape), False, True))
                 h, (_, literal) = rolled(own, width)[0], rolled(shape, width)
-                for at in np.flatnonzero(literal < width).tolist():
+                for at in np.flatnonzero(literal < max(width, LITERALS)).tolist():
                     found.append((row, int(h[at]), at, _slots(shape, own, at, width)))
                     more.append((width, len(shape), True, bool(literal[at] >= LITERALS)))
             out = _rows(b.column(0), found, ["item", "hash", "pos", "slots"])
@@ -178,8 +177,8 @@ def find_benchmark_items(
     item's own values, one new value for each of them, or both. Each occurrence
     is judged by itself, and one that passes is enough. Returns the id, item_id,
     and of the fullest occurrence the share and reworded (its values differ from
-    the item's). Items of fewer than LITERALS words, and null or empty texts,
-    match nothing; upper and lower case differ in ASCII letters only. Rows with the same id give one row for
+    the item's). Items of fewer than LITERALS words count only word for word. Null
+    and empty texts match nothing; upper and lower case differ in ASCII letters only. Rows with the same id give one row for
     each item. Other columns are ignored.
     """
     wanted = materialize(item_windows(items, item_col, "text"))
@@ -201,7 +200,7 @@ def find_benchmark_items(
                 for width in widths:
                     h, literal = rolled(shape, width)
                     # Without placeholders, a template is the plain words.
-                    for form, able in ((h, literal >= LITERALS), (rolled(own, width)[0], literal < width)):
+                    for form, able in ((h, literal >= LITERALS), (rolled(own, width)[0], literal < max(width, LITERALS))):
                         low = form & np.uint64(FILTER_BITS - 1)
                         hit = (have[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 > 0
                         at = np.flatnonzero(hit & able)
@@ -218,6 +217,7 @@ def find_benchmark_items(
     seen = docs.select(id_col, text_col, F.xxhash64(text_col)).mapInArrow(search, T.StructType([doc, *windows, T.StructField("copy", T.LongType())]))
     strong = F.when(F.col("strong"), F.col("pos"))
     totals = wanted.groupBy("item").agg(F.count_distinct("pos").alias("total"), F.count_distinct(strong).alias("strong_total"))
+    changed = F.col("slot.slots") != F.col("slot.doc_slots")
     pairs = (
         seen.join(wanted, "hash")
         .withColumn("doc_slots", F.when(F.col("plain"), F.col("slots")).otherwise(F.col("doc_slots")))
@@ -228,16 +228,16 @@ def find_benchmark_items(
         .agg(
             F.count_distinct("pos").alias("windows"),
             F.count_distinct(strong).alias("strong_windows"),
-            F.count_distinct("slot.slots").alias("old"),
-            F.count_distinct("slot").alias("pairs"),
-            F.coalesce(F.bool_or(F.col("slot.slots") != F.col("slot.doc_slots")), F.lit(False)).alias("reworded"),
+            F.count_distinct(F.when(changed, F.col("slot.slots"))).alias("old"),
+            F.count_distinct(F.when(changed, F.col("slot"))).alias("pairs"),
+            F.coalesce(F.bool_or(changed), F.lit(False)).alias("reworded"),
         )
     )
     share = F.greatest(F.col("windows") / F.col("total"), F.try_divide("strong_windows", "strong_total"))
-    # A place may hold an item both as it is and with new values, which makes two for each old one.
+    # One new value for each old one. A place may also hold the item as it is, so unchanged values don't count.
     return (
         pairs.join(totals, "item")
-        .where((share >= least_share) & (F.col("pairs") <= 2 * F.col("old")))
+        .where((share >= least_share) & (F.col("pairs") == F.col("old")))
         .groupBy("doc", "item")
         .agg(F.max(F.struct(share.alias("share"), (~F.col("reworded")).alias("own"))).alias("best"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "best.share", (~F.col("best.own")).alias("reworded"))

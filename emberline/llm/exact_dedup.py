@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 from emberline.llm.words import texts_as_bytes
 from emberline.sources.tables import table_path
 
-#: A trie hands on its finished subtrees when it holds this many bytes of text.
+#: A trie hands on its finished subtrees when it takes about this many bytes.
 TRIE_BYTES = 64 << 20
+#: What a node takes besides its label.
+NODE_BYTES = 400
 WHITE = b" \t\n\x0b\x0c\r"
 
 
@@ -53,7 +55,7 @@ class RadixTrie:
             child = node[1].get(text[at])
             if child is None:
                 node[1][text[at]] = [text[at:], {}, owner, rows]
-                self.held += len(text) - at
+                self.held += len(text) - at + NODE_BYTES
                 return
             label = child[0]
             if not text.startswith(label, at):
@@ -61,6 +63,7 @@ class RadixTrie:
                 upper = [label[:same], {label[same]: child}, None, 0]
                 child[0] = label[same:]
                 node[1][text[at]] = child = upper
+                self.held += NODE_BYTES
             node, at = child, at + len(child[0])
         node[2] = smaller(owner, node[2]) if node[3] else owner
         node[3] += rows

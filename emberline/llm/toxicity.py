@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +194,7 @@ class ToxicField:
 def train_toxic_field(
     docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, train_docs: int
 ) -> ToxicField | None:
-    """A field learned from at most `train_docs` labelled documents of each kind; None without both kinds.
+    """A field learned from at most `train_docs` labelled documents of each kind; None without both kinds or without any word.
 
     Each kind weighs as much as it does among all labels, however many of it are left out.
     """
@@ -239,6 +240,8 @@ def train_toxic_field(
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(marks, pa.binary()), pa.array(kinds, pa.int32())], names=["at", "y", "kind"])
 
     drawn = sample.mapInArrow(passages, "at binary, y binary, kind int").toArrow()
+    if not drawn.num_rows:
+        return None
     at = np.stack([np.frombuffer(x, np.int32).reshape(-1, PASSAGE) for x in drawn["at"].to_pylist()], axis=1)
     field = ToxicField()
     y = np.stack([np.frombuffer(x, np.int8) for x in drawn["y"].to_pylist()]).astype(np.float64)
@@ -275,15 +278,16 @@ def with_toxicity(
     by a hash of their ids, and never from held-out ones. They are looked up in
     `learn_from`, a table with the same id and text columns, or else in `docs`. A null or empty text
     has no spans and the score of one without toxic words. Where labels of both
-    kinds are lacking, every score is 0. Null labels are ignored; of several
+    kinds are lacking, or no labelled text has a word, every score is 0. Null labels are ignored; of several
     labels of an id the largest counts.
     """
     field = train_toxic_field(docs if learn_from is None else learn_from, labels, id_col, text_col, label_col, train_docs)
-    shared = docs.sparkSession.sparkContext.broadcast(field)
+    # Pickled with its code, which workers may not have.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(field))
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def judge(texts: pa.Array) -> pa.Array:
-        model = shared.value
+        model = cloudpickle.loads(shared.value)
         scores, found = model.judge(texts_as_bytes(texts)) if model else (np.zeros(len(texts)), [[]] * len(texts))
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(found, spans)], names=["score", "spans"])
 

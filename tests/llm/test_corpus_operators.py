@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -63,6 +64,16 @@ def test_trie_keeps_smallest_owner():
     assert {t: (o, n) for t, o, n in trie.take()} == want and not list(trie.take())
 
 
+def test_trie_counts_what_short_texts_take():
+    trie = exact_dedup.RadixTrie()
+    tracemalloc.start()
+    for i in range(50_000):
+        trie.add(b"%010d" % (i * 7919), i)
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert 0.7 * taken < trie.held < 2 * taken
+
+
 def test_exact_dedup_odd_rows(spark):
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.mark_copies(docs(spark, [*ODD, (11, "a\n\tb")])).collect()}
     assert got == {(None, None, 1, True), (7, 7, 2, True), (8, 7, 2, False), (9, 9, 1, True), (10, 10, 3, True), (11, 10, 3, False)}

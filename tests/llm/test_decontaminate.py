@@ -35,3 +35,15 @@ def test_items_made_mostly_of_numbers_are_found(spark):
 def test_new_values_are_found_where_numbers_leave_few_templates(spark):
     item = "Sort 5, 3, 8, 1, 9, 2, 7, 4, 6 and 10, and then say which of them all stands in the middle"
     assert found(spark, item, item.replace("5, 3, 8, 1, 9, 2, 7, 4, 6 and 10", "15, 13, 18, 11, 19, 12, 17, 14, 16 and 20")) == {0: True}
+
+
+def test_one_value_must_not_become_several(spark):
+    item = "Anna has 40 blue pens and 12 red pens, Paul takes 40 of them away and Anna gives 12 more to Paul"
+    consistent = item.replace("40", "55").replace("12", "31").replace("Anna", "Olga").replace("Paul", "Igor")
+    torn = "Olga has 55 blue pens and 31 red pens, Igor takes 56 of them away and Vera gives 32 more to Juri"
+    assert found(spark, item, f"So. {consistent}", f"So. {torn}", f"So. {item}") == {0: True, 2: False}
+
+
+def test_short_items_are_found_word_for_word(spark):
+    assert found(spark, "Name three moons", "Please: name three moons!", "Name four moons", "three moons name") == {0: False}
+    assert found(spark, "Add 12", "add 12.", "add 13.", "") == {0: False}
