@@ -1,4 +1,4 @@
-"""Dealing documents out to shards of nearly equal bytes without parting copies.
+"""Dealing documents out to shards of nearly equal bytes, or to as few as can hold them, without parting copies.
 
 Equal texts form indivisible groups. Best-fit-decreasing packing puts the
 groups, largest first, into the shard with the tightest room that still holds
@@ -97,13 +97,18 @@ def even_bins(sizes: list[int], shards: int) -> list[int]:
     return best
 
 
+#: Sizes that the driver packs at most, apart from those of large groups.
+MOST_BUNDLES = 1_000_000
+
+
 def deal_documents(
-    docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", units: int = 400
+    docs: DataFrame, shards: int | None = None, id_col: str = "doc_id", text_col: str = "text", units: int = 400, capacity: int | None = None
 ) -> DataFrame:
     """A shard and a place in it for every document; equal texts share a shard.
 
-    Shards are nearly equal in bytes (a document counts its UTF-8 bytes plus
-    8). Groups over 1/`units` of a shard are packed on their own, smaller ones
+    A document counts its UTF-8 bytes plus 8. With `shards`, that many shards
+    are nearly equal in bytes. With `capacity` instead, shards of so many bytes
+    are opened as they are needed, and only a group larger than that goes over it. Groups over 1/`units` of a shard are packed on their own, smaller ones
     in `units` bundles for each shard. A group over a whole shard's share fills
     its shard alone. Null and empty texts form one group; rows may repeat or
     lack ids. Returns the id, size, text_crc32, shard and slot (0, 1, ... in
@@ -121,7 +126,11 @@ def deal_documents(
     )
     groups = rows.groupBy("_g1", "_g2").agg(F.sum("size").alias("_bytes"))
     total = rows.agg(F.sum("size")).first()[0] or 0
-    bundles = units * shards
+    if capacity is not None:
+        about = max(1, -(-total // capacity))
+        bundles = about * max(8, min(units, MOST_BUNDLES // about))
+    else:
+        bundles = units * shards
     # Fewer than `bundles` groups can be larger than this, so their list is short whatever the table.
     large = groups.where(F.col("_bytes") > max(total // bundles, 1)).collect()
     names = [(r["_g1"], r["_g2"], bundles + i) for i, r in enumerate(large)]
@@ -130,7 +139,8 @@ def deal_documents(
     bundle = F.pmod("_g1", F.lit(bundles)).cast("int")
     united = rows.join(alone, ["_g1", "_g2"], "left").withColumn("_unit", F.coalesce("_own", bundle))
     sizes = united.groupBy("_unit").agg(F.sum("size").alias("_bytes")).orderBy("_unit").collect()
-    places = even_bins([r["_bytes"] for r in sizes], shards)
+    weights = [r["_bytes"] for r in sizes]
+    places = even_bins(weights, shards) if capacity is None else best_fit(weights, capacity)
     where = F.broadcast(
         spark.createDataFrame([(r["_unit"], b) for r, b in zip(sizes, places, strict=True)], "_unit int, shard int")
     )

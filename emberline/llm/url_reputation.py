@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.line_dedup import LOWER, UPPER
+from emberline.session import materialize
 from emberline.sources.tables import table_path
 
 #: Rules that hold whatever a host's reputation: (verdict, host and path prefix).
@@ -141,7 +142,8 @@ def judge_pages(
     """
     url = F.col(url_col)
     rows = pages.select(F.col(id_col).alias("_id"), url_host(url).alias("host"), url_path(url).alias("path"), F.col(good_col).cast("long").alias("_good"))
-    hosts = rows.groupBy("host").agg(F.count("_good").alias("n"), F.coalesce(F.sum("_good"), F.lit(0)).alias("good"))
+    # Stored, since every level of the reputation is summed from it.
+    hosts = materialize(rows.groupBy("host").agg(F.count("_good").alias("n"), F.coalesce(F.sum("_good"), F.lit(0)).alias("good")))
     by_rule = matching_rule(F.col("host"), F.col("path"), rules, 0)
     by_host = F.when(F.col("low") >= least, "allow").otherwise("block")
     return rows.join(host_reputation(hosts, z, suffixes), "host").select(

@@ -130,6 +130,18 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in got.groupby("shard"))
 
 
+def test_shards_of_a_set_capacity(spark):
+    rng = random.Random(7)
+    rows = [(i, sentence(rng, rng.randrange(1, 60))) for i in range(600)] + [(1000 + i, "same text here") for i in range(60)] + [(2000 + i, "x" * 900) for i in range(9)]
+    got = sharding.deal_documents(docs(spark, rows), capacity=5000).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    # The nine long copies are one group that fits no shard.
+    over = got[got.doc_id >= 2000].shard.unique()
+    assert len(got) == 669 and len(over) == 1 and sizes[over[0]] == 9 * 908
+    assert sizes.drop(over[0]).max() <= 5000 and len(sizes) - 1 <= 1.02 * sizes.drop(over[0]).sum() / 5000 + 1
+    assert got[got.doc_id.between(1000, 1999)].shard.nunique() == 1
+
+
 def test_best_fit_opens_a_bin_only_when_needed():
     assert sharding.best_fit([5, 4, 3, 3, 2, 1], 9) == [0, 0, 1, 1, 1, 1]
     assert sharding.best_fit([], 9) == [] and sharding.best_fit([20], 9) == [0]
