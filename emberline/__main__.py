@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from emberline.plans import compare, feed, la, landed_loads, landing, measures, nyc, reports, streams
+from emberline.plans import compare, feed, la, landed_loads, landing, live, measures, nyc, reports, streams, studies
 
-MODULES = (nyc, la, compare, reports, landing, landed_loads, measures, feed, streams)
+MODULES = (nyc, la, compare, reports, landing, landed_loads, measures, studies, feed, streams, live)
 # Functions of (spark, data_dir) that only read landed input for other jobs.
 READERS = {"records", "feed_pages", "pages_or_none", "saved_lines", "both_cities", "incidents"}
 
