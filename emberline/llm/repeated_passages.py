@@ -37,9 +37,9 @@ from emberline.sources.tables import table_path
 #: Words whose hash decides the block of a window.
 ANCHOR = 5
 #: Bytes of text that a reference block indexes, on average.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Bytes of text that a task reads at once.
-READ_BYTES = 8 << 20
+READ_BYTES = 4 << 20
 #: The place in the order of documents for rows without an id: after all others.
 NO_ID = 2**63 - 1
 
