@@ -288,7 +288,8 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 yield pa.RecordBatch.from_arrays([b.column(0).slice(i, j - i), *done], names=["own", "n_words", "n_removed", "kept_text", "factors"])
 
     indexed = keyed.select("id", "mark", "text").mapInArrow(index, "block long, docs binary, runs binary, windows binary, factors binary")
-    found = indexed.groupBy("block").applyInArrow(_parse, "id long, mark long, factors binary")
+    # As many tasks as the blocks need, so that none grows with the corpus.
+    found = indexed.repartition(1 + blocks // 2, "block").groupBy("block").applyInArrow(_parse, "id long, mark long, factors binary")
     found = found.groupBy("id", "mark").agg(F.collect_list("factors").alias("factors"))
     out = (
         f"own {docs.schema[id_col].dataType.simpleString()}, n_words long, n_removed long, kept_text string, "
