@@ -6,12 +6,14 @@
    band are hung on the smallest class of that band, and the connected
    components of these links are the candidate clusters: whatever is linked in
    the end lies in one cluster.
-3. Each cluster's sets are compared in one task. Signatures are compared batch
-   by batch; a pair is given up once the posterior probability that it is
-   similar enough falls under the allowed miss probability. Pairs that
-   survive are verified on the full sets, unless their classes are already
-   connected. Clusters too large for a task are cut into blocks, and each pair
-   of blocks is a task, so no cluster is capped.
+3. A cluster's sets are compared in one task, or block by block in several if they
+   are many. A cluster too large for that, as chains of half-similar pages form, is
+   taken apart into its bands: each band's classes are compared by themselves. No
+   cluster is capped either way, and only classes that share a band are compared.
+   The comparison reads signatures batch by batch; a pair is given up once the
+   posterior probability that it is similar enough falls under the allowed miss
+   probability. Pairs that survive are verified on the full sets, unless their
+   classes are already connected.
 4. The verified links' connected components are the groups.
 """
 
@@ -36,8 +38,11 @@ from emberline.sources.tables import table_path
 BANDS, ROWS = 45, 7
 #: Signature values that each step of the sequential comparison adds.
 BATCH = 32
-#: Shingles of all sets that one task compares at most.
-TASK_SHINGLES = 2_000_000
+#: Shingles of all sets in a block; a task compares two blocks at most.
+BLOCK_SHINGLES = 250_000
+#: Clusters of more blocks are taken apart into their bands. Each text is read once for
+#: each block of its cluster, or once for each of its bands that others share.
+CLUSTER_BLOCKS = 8
 
 _RANDOM = np.random.default_rng(20)
 _FLIP = _RANDOM.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32)
@@ -81,41 +86,85 @@ def matches_needed(similarity: float, miss: float, steps: int) -> list[int]:
 def similar_links(sets: list[np.ndarray], part: np.ndarray, percent: int, needed: list[int]) -> list[tuple[int, int]]:
     """Links that connect all sets which a chain of pairs similar by `percent` connects.
 
-    `needed` are the equal signature values after each batch that keep a pair. Only sets of different `part` are compared if there are two parts, or all
-    sets if there is one.
+    Only pairs that share a band count. `needed` are the equal signature values
+    after each batch that keep a pair. If there are two parts, only sets of
+    different `part` are compared.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sets, part = [sets[i] for i in order], part[order]
     sizes = np.array([len(s) for s in sets])
     crossing = len(np.unique(part)) > 1
+    signed = [signature(s) for s in sets]
+    keys = np.stack([band_keys(s) for s in signed])
     # One byte of each value is enough here: a chance agreement only keeps a pair longer.
-    signs = np.stack([signature(s).astype(np.uint8) for s in sets], axis=1)
+    signs = np.stack([s.astype(np.uint8) for s in signed])
     group, links = np.arange(len(sets)), []
-    last = np.searchsorted(sizes, sizes * 100 // percent, "right")
-    for i in range(len(sets) - 1):
-        others = np.arange(i + 1, last[i])
-        equal = (signs[:BATCH, i + 1 : last[i]] == signs[:BATCH, i : i + 1]).sum(axis=0, dtype=np.int32)
-        stay = (equal >= needed[0]) & (group[i + 1 : last[i]] != group[i])
-        if crossing:
-            stay &= part[i + 1 : last[i]] != part[i]
-        others, equal = others[stay], equal[stay]
-        for step in range(1, len(needed)):
-            if not len(others):
-                break
-            rows = slice(step * BATCH, (step + 1) * BATCH)
-            equal = equal + (signs[rows, others] == signs[rows, i : i + 1]).sum(axis=0, dtype=np.int32)
-            stay = equal >= needed[step]
-            others, equal = others[stay], equal[stay]
-        for j in others[np.argsort(-equal, kind="stable")].tolist():
-            if group[i] == group[j]:
+    for band in range(BANDS):
+        order = np.argsort(keys[:, band], kind="stable")
+        found = keys[order, band]
+        edges = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1], [True]]))
+        for e in np.flatnonzero(np.diff(edges) > 1):
+            members = order[edges[e] : edges[e + 1]]
+            if (group[members] == group[members[0]]).all():
                 continue
-            both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
-                group[group == group[j]] = group[i]
-                links.append((int(order[i]), int(order[j])))
+            for at, i in enumerate(members.tolist()):
+                others = members[at + 1 :]
+                small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+                stay = (group[others] != group[i]) & (100 * small >= percent * large)
+                if crossing:
+                    stay &= part[others] != part[i]
+                others, equal = others[stay], 0
+                for step, least in enumerate(needed):
+                    if not len(others):
+                        break
+                    rows = slice(step * BATCH, (step + 1) * BATCH)
+                    equal = equal + (signs[others, rows] == signs[i, rows]).sum(axis=1, dtype=np.int32)
+                    stay = equal >= least
+                    others, equal = others[stay], equal[stay]
+                if not len(others):
+                    continue
+                # A pair that shares an earlier band too was decided there.
+                new = ~(keys[others, :band] == keys[i, :band]).any(axis=1)
+                for j in others[new][np.argsort(-equal[new], kind="stable")].tolist():
+                    if group[i] == group[j]:
+                        continue
+                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both):
+                        group[group == group[j]] = group[i]
+                        links.append((i, j))
     return links
 
 
+def compared_together(classes: DataFrame) -> DataFrame:
+    """Which classes one task compares: (node, root, band, one, two, part).
+
+    `classes` has columns node, n (shingles) and bands. A task is a candidate
+    cluster (root), or one band of a cluster that is too large, and two blocks
+    of it (one and two); `part` is the block that the class is in.
+    """
+    keyed = classes.select("node", "n", F.explode("bands").alias("band"))
+    hubs = keyed.groupBy("band").agg(
+        F.min("node").alias("hub"), F.count("*").alias("members"), F.sum("n").alias("held"), F.bit_xor(F.xxhash64("node")).alias("who")
+    )
+    # A stored side lets the join split a band value that very many classes share.
+    hubs = materialize(hubs.where(F.col("members") > 1))
+    near = keyed.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    clusters = connected_components(near)
+    sizes = clusters.join(classes.select("node", "n"), "node").groupBy("root").agg(F.sum("n").alias("held"))
+    sizes = materialize(sizes.select("root", F.ceil(F.col("held") / BLOCK_SHINGLES).alias("blocks")))
+
+    whole = clusters.join(sizes.where(F.col("blocks") <= CLUSTER_BLOCKS), "root")
+    whole = whole.select("node", "root", F.lit(None).cast("long").alias("band"), "blocks")
+    large = clusters.join(sizes.where(F.col("blocks") > CLUSTER_BLOCKS).select("root"), "root")
+    # Bands that the same classes share need one comparison.
+    bands = hubs.join(large, hubs["hub"] == large["node"]).groupBy("root", "who", "members", "held").agg(F.min("band").alias("band"))
+    bands = materialize(bands.select("root", "band", F.ceil(F.col("held") / BLOCK_SHINGLES).alias("blocks")))
+    by_band = keyed.join(bands, "band").select("node", "root", "band", "blocks")
+
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("part")
+    blocks = whole.union(by_band).select("node", "root", "band", own, every)
+    return blocks.select("node", "root", "band", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+
+
 def near_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85, miss: float = 1e-6
 ) -> DataFrame:
@@ -153,21 +202,6 @@ def near_groups(
     able = rows.where(F.col("id").isNotNull() & (F.col("n") > 0))
     classes = able.groupBy("n", "k1", "k2").agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands"))
     classes = materialize(classes)
-
-    keyed = classes.select("node", F.explode("bands").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where(F.col("n") > 1)
-    # A stored side lets the join split a band value that very many classes share.
-    near = keyed.join(materialize(hubs), "key").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(near).join(classes.select("node", "n"), "node")
-
-    weights = clusters.groupBy("root").agg(F.ceil(F.sum("n") / TASK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    members = (
-        clusters.join(weights, "root")
-        .select("node", "root", own.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select("node", "root", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
-    )
-
     needed = matches_needed(percent / 100, miss, BANDS * ROWS // BATCH)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -179,7 +213,7 @@ def near_groups(
 
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).where(F.col(text_col).isNotNull())
     ends = T.StructType([T.StructField("a", id_field.dataType), T.StructField("b", id_field.dataType)])
-    links = texts.join(members, "node").groupBy("root", "one", "two").applyInArrow(compare, ends)
+    links = texts.join(compared_together(classes), "node").groupBy("root", "band", "one", "two").applyInArrow(compare, ends)
 
     roots = connected_components(links)
     named = classes.select("n", "k1", "k2", "node").join(roots, "node", "left")

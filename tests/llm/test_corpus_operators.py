@@ -79,7 +79,10 @@ def test_exact_dedup_odd_rows(spark):
     assert got == {(None, None, 1, True), (7, 7, 2, True), (8, 7, 2, False), (9, 9, 1, True), (10, 10, 3, True), (11, 10, 3, False)}
 
 
-def test_near_dedup_matches_brute_force(spark):
+@pytest.mark.parametrize("block, most", [(250_000, 8), (300, 1000), (300, 1)], ids=["whole clusters", "blocks", "bands"])
+def test_near_dedup_matches_brute_force(spark, monkeypatch, block, most):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(near_dedup, "CLUSTER_BLOCKS", most)
     rng, texts = random.Random(2), []
     for base in range(6):
         words = sentence(rng, 120).split()
@@ -101,10 +104,12 @@ def test_near_dedup_matches_brute_force(spark):
     assert [(got[i].n_shingles, got[i].component_id) for i in (7000, 7001, 7002, 7003)] == [(0, 7000), (0, 7001), (1, 7002), (1, 7002)]
 
 
-def test_blocks_of_a_large_cluster_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("most", [1000, 1])
+def test_blocks_of_a_large_cluster_lose_no_link(spark, monkeypatch, most):
     rng = random.Random(3)
     words = sentence(rng, 100)
-    monkeypatch.setattr(near_dedup, "TASK_SHINGLES", 300)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(near_dedup, "CLUSTER_BLOCKS", most)
     table = docs(spark, [(i, f"{words} end{i}") for i in range(20)])
     assert {r.component_id for r in near_dedup.near_groups(table).collect()} == {0}
 
