@@ -39,10 +39,10 @@ BANDS, ROWS = 45, 7
 #: Signature values that each step of the sequential comparison adds.
 BATCH = 32
 #: Shingles of all sets in a block; a task compares two blocks at most.
-BLOCK_SHINGLES = 250_000
+BLOCK_SHINGLES = 100_000
 #: Clusters of more blocks are taken apart into their bands. Each text is read once for
 #: each block of its cluster, or once for each of its bands that others share.
-CLUSTER_BLOCKS = 8
+CLUSTER_BLOCKS = 16
 
 _RANDOM = np.random.default_rng(20)
 _FLIP = _RANDOM.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32)

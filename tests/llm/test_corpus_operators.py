@@ -79,7 +79,7 @@ def test_exact_dedup_odd_rows(spark):
     assert got == {(None, None, 1, True), (7, 7, 2, True), (8, 7, 2, False), (9, 9, 1, True), (10, 10, 3, True), (11, 10, 3, False)}
 
 
-@pytest.mark.parametrize("block, most", [(250_000, 8), (300, 1000), (300, 1)], ids=["whole clusters", "blocks", "bands"])
+@pytest.mark.parametrize("block, most", [(100_000, 16), (300, 1000), (300, 1)], ids=["whole clusters", "blocks", "bands"])
 def test_near_dedup_matches_brute_force(spark, monkeypatch, block, most):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
     monkeypatch.setattr(near_dedup, "CLUSTER_BLOCKS", most)
