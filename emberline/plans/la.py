@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,7 @@ from emberline.operators.merge import keep_latest, upsert
 from emberline.plans.nyc import write_rejects
 from emberline.session import materialize, new_workspace
 from emberline.sources import report_files, schemas
-from emberline.sources.tables import append, max_or_zero, overwrite, read_landed, read_stored
-
+from emberline.sources.tables import append, max_or_zero, overwrite, path_exists, read_landed, write_once
 
 
 def _created():
@@ -109,7 +110,15 @@ def la_section(means: DataFrame) -> DataFrame:
     return rep.section(rep.period_section_rows(means), rep.LA_TITLE, 3, True)
 
 
-def load_la(spark: SparkSession, recs: DataFrame, out: str, limit: int | None = None) -> DataFrame:
+def stored_facts(spark: SparkSession, out: str) -> DataFrame:
+    """All of la_fires under `out`: rows of named runs, each in its own folder, and those of runs without a name."""
+    path = f"{out}/la_fires"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.LA_FIRES)
+    return spark.read.schema(schemas.LA_FIRES).option("recursiveFileLookup", True).parquet(path)
+
+
+def load_la(spark: SparkSession, recs: DataFrame, out: str, limit: int | None = None, run: str | None = None) -> DataFrame:
     """Append accepted LA rows to la_fires under `out`; returns the appended rows.
 
     The records (or, with a limit, the first n in seq order) are read once
@@ -117,10 +126,19 @@ def load_la(spark: SparkSession, recs: DataFrame, out: str, limit: int | None =
     already stored (0 when empty). Rejected rows are stored with their reason
     and the LA period means of the whole stored table are appended to the
     report.
+
+    A load with a `run` name can be repeated after it was stopped at any
+    point: steps that had ended are kept, so that facts, rejects and the
+    report section are there once. Loads into one folder must not overlap.
     """
+    if run is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", run):
+        raise ValueError(f"a run name has letters, digits, '_', '.' and '-' only, not {run!r}")
     target = f"{out}/la_fires"
-    stored = read_stored(spark, target, schemas.LA_FIRES)
-    offset = max_or_zero(stored, "fire_id")
+    own = f"{target}/run={run}"
+    stored = stored_facts(spark, out)
+    if run:  # ids that a stopped attempt gave are free again
+        stored = stored.where(~F.col("_metadata.file_path").contains(f"/run={run}/"))
+    offset = max_or_zero(stored, "fire_id") if path_exists(spark, target) else 0
     scanned = recs.orderBy("seq").limit(limit) if limit is not None else recs
     parsed = clean.la_parsed(scanned)
     staged_path = f"{out}/la_candidates"
@@ -131,23 +149,29 @@ def load_la(spark: SparkSession, recs: DataFrame, out: str, limit: int | None =
     staged = spark.read.parquet(staged_path)
     facts = staged.where(F.col("reason").isNull()).drop("reason")
     numbered = number_small(facts, ["seq"], "fire_id", offset + 1) if limit is not None else number_rows(facts, ["seq"], "fire_id", offset + 1)
-    append(fact_columns(numbered), target)
-    write_rejects(staged.where(F.col("reason").isNotNull()), f"{out}/rejects", clean.LA, "append")
-    table = spark.read.schema(schemas.LA_FIRES).parquet(target)
-    lines = rep.number_lines(la_section(analytics.period_means(table)), start=report_files.line_count(spark, f"{out}/report") + 1)
-    report_files.append_to_report(spark, lines, f"{out}/report")
-    return table.where(F.col("fire_id") > offset)
+    rejected = staged.where(F.col("reason").isNotNull())
+    if run:
+        write_once(fact_columns(numbered), own)
+        # Below the city's folder, where readers of all rejects find it without one more column.
+        write_once(rejected.select("seq", "reason"), f"{out}/rejects/city={clean.LA}/run-{run}")
+    else:
+        append(fact_columns(numbered), target)
+        write_rejects(rejected, f"{out}/rejects", clean.LA, "append")
+    table = stored_facts(spark, out)
+    means = rep.period_section_rows(analytics.period_means(table))
+    report_files.append_section(spark, means, rep.LA_TITLE, f"{out}/report", run)
+    return spark.read.schema(schemas.LA_FIRES).parquet(own) if run else table.where(F.col("fire_id") > offset)
 
 
 def load_period_means(spark: SparkSession, recs: DataFrame, out: str | None = None) -> DataFrame:
     """Load LA-shaped records into an empty table and return its period means."""
     out = out or new_workspace(spark, "la-load")
     load_la(spark, recs, out)
-    return analytics.period_means(spark.read.schema(schemas.LA_FIRES).parquet(f"{out}/la_fires"))
+    return analytics.period_means(stored_facts(spark, out))
 
 
-def la_incident_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    return load_la(spark, records(spark, data_dir), out or new_workspace(spark, "la-load"))
+def la_incident_load(spark: SparkSession, data_dir: str, out: str | None = None, run: str | None = None) -> DataFrame:
+    return load_la(spark, records(spark, data_dir), out or new_workspace(spark, "la-load"), run=run)
 
 
 def table_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -156,7 +180,7 @@ def table_append(spark: SparkSession, data_dir: str, out: str | None = None) ->
     recs = records(spark, data_dir)
     load_la(spark, recs, out)
     load_la(spark, recs, out)
-    return spark.read.schema(schemas.LA_FIRES).parquet(f"{out}/la_fires")
+    return stored_facts(spark, out)
 
 
 def la_repeated_runs(spark: SparkSession, data_dir: str, k: int = 3, n: int = 100, out: str | None = None) -> DataFrame:
@@ -165,7 +189,7 @@ def la_repeated_runs(spark: SparkSession, data_dir: str, k: int = 3, n: int = 10
     recs = records(spark, data_dir)
     for _ in range(k):
         load_la(spark, recs, out, limit=n)
-    return spark.read.schema(schemas.LA_FIRES).parquet(f"{out}/la_fires")
+    return stored_facts(spark, out)
 
 
 def la_fires_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

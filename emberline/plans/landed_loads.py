@@ -28,15 +28,16 @@ def nyc_landing_load(spark: SparkSession, data_dir: str, out: str | None = None)
     return read_stored(spark, paths["nyc_fires"], schemas.NYC_FIRES)
 
 
-def la_landing_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def la_landing_load(spark: SparkSession, data_dir: str, out: str | None = None, run: str | None = None) -> DataFrame:
     """Load every landed LA response and return the facts that this run appends.
 
     Records count in the order of fetch_no, file_id and position. Facts,
     rejects and the report under `out` keep what earlier runs wrote. Missing
     landing data count as no records; files that give none are listed with
-    the reason.
+    the reason. A load that has a `run` name can be repeated after it was
+    stopped, and still leaves everything once.
     """
     out = out or new_workspace(spark, "la-landing-load")
     pages = pages_or_none(spark, data_dir)
     list_skipped(pages, "la", out)
-    return load_la(spark, landing.la_sequenced_records(pages).select("seq", "rec.*"), out)
+    return load_la(spark, landing.la_sequenced_records(pages).select("seq", "rec.*"), out, run=run)

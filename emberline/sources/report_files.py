@@ -34,12 +34,16 @@ def start_report(lines: DataFrame, path: str) -> None:
     _write(lines, path, 1, "overwrite")
 
 
-def append_to_report(spark: SparkSession, lines: DataFrame, path: str) -> None:
-    """Add `lines` (line_no, line) after the report's existing lines."""
+def append_to_report(spark: SparkSession, lines: DataFrame, path: str, run: str | None = None) -> None:
+    """Add `lines` (line_no, line) after the report's existing lines, in a folder named for the run if it has a name."""
     last = 0
     if path_exists(spark, path):
         last = spark.read.text(path).agg(F.max(BATCH)).first()[0] or 0
-    _write(lines, path, int(last) + 1, "append")
+    if run:
+        ordered = lines.repartition(1).sortWithinPartitions("line_no").select("line")
+        ordered.write.text(f"{path}/{BATCH}={int(last) + 1}/run-{run}")
+    else:
+        _write(lines, path, int(last) + 1, "append")
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +62,14 @@ def line_count(spark: SparkSession, path: str) -> int:
     return read_report(spark, path).count()
 
 
-def append_section(spark: SparkSession, rows: DataFrame, title: str, path: str) -> None:
-    """Add a titled section at the end of a report, after an empty line unless it is the first."""
+def append_section(spark: SparkSession, rows: DataFrame, title: str, path: str, run: str | None = None) -> None:
+    """Add a titled section at the end of a report, after an empty line unless it is the first.
+
+    A named run adds its section once: the report stays as it is if it holds one of that run.
+    """
+    if run and path_exists(spark, path):
+        own = F.col("_metadata.file_path").contains(f"/run-{run}/")
+        if not spark.read.text(path).where(own).isEmpty():
+            return
     before = line_count(spark, path)
-    append_to_report(spark, number_lines(section(rows, title, 1, before > 0), before + 1), path)
+    append_to_report(spark, number_lines(section(rows, title, 1, before > 0), before + 1), path, run)

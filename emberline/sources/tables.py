@@ -53,6 +53,12 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Store `df` at `path` unless an earlier attempt has; what one left half-written is replaced."""
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        overwrite(df, path)
+
+
 def next_number(df: DataFrame, col: str) -> int:
     """The number after the largest of an integral column, 0 for an empty table."""
     v = df.agg(F.max(col)).first()[0]

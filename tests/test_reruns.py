@@ -1,5 +1,6 @@
 """Loads that run again: what earlier runs stored stays, goes or continues as it should."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberline.functions.clock import clock_micros
@@ -70,3 +71,50 @@ def test_sections_are_appended_in_turn(spark, scratch):
         append_section(spark, rep.period_section_rows(means), title, f"{scratch}/report")
     lines = [r.line for r in read_report(spark, f"{scratch}/report").orderBy("line_no").collect()]
     assert lines == [rep.NYC_TITLE, "00:00 - 01:59: 7.20 minutes", "", rep.LA_TITLE, "00:00 - 01:59: 7.20 minutes"]
+
+
+def kept(spark, out):
+    """What loads have left under `out`."""
+    facts = sorted(map(tuple, la.stored_facts(spark, out).collect()))
+    rejects = sorted((r.city, r.seq, r.reason) for r in spark.read.parquet(f"{out}/rejects").collect())
+    return facts, rejects, [r.line for r in read_report(spark, f"{out}/report").orderBy("line_no").collect()]
+
+
+def test_a_stopped_la_load_leaves_everything_once(spark, scratch, monkeypatch):
+    rows = [(1, "10:00:00.0", "10:05:00.0", "ENG", "FS-1"), (2, "bad", "10:00:00.0", "ENG", "FS-1"), (3, "12:00:00.0", "12:01:00.0", "ENG", "FS-1")]
+    recs = spark.createDataFrame(rows, LA)
+
+    def load(out, *runs):
+        for run in runs:
+            la.load_la(spark, recs, out, run=run)
+        return kept(spark, out)
+
+    want = load(f"{scratch}/whole", None, "monday", "tuesday")
+    assert [f[0] for f in want[0]] == [1, 2, 3, 4, 5, 6] and len(want[1]) == 3 and want[2].count(rep.LA_TITLE) == 3
+
+    class Stopped(Exception):
+        pass
+
+    def stopping(step, after, calls):
+        def call(*args):
+            calls.append(1)
+            if len(calls) == after:
+                raise Stopped
+            step(*args)
+            if len(calls) == after - 0.5:
+                raise Stopped
+        return call
+
+    # Before and after the facts, the rejects and the report section.
+    for k, (module, name, after) in enumerate([
+        (la, "write_once", 1), (la, "write_once", 1.5), (la, "write_once", 2.5), (la.report_files, "append_section", 1), (la.report_files, "append_section", 1.5),
+    ]):
+        out = f"{scratch}/stopped{k}"
+        load(out, None)
+        with monkeypatch.context() as m:
+            m.setattr(module, name, stopping(getattr(module, name), after, []))
+            with pytest.raises(Stopped):
+                load(out, "monday")
+        assert load(out, "monday", "tuesday", "monday") == want
+    with pytest.raises(ValueError):
+        load(scratch, "../elsewhere")
