@@ -221,22 +221,31 @@ def approx_distinct_incidents(spark: SparkSession, data_dir: str, rsd: float = 0
 def repeated_incident_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents landed more than once, and whether their versions disagree.
 
-    Distinct counts treat null as one more value.
+    Null counts as one more value. Nearly every record has an id of its own, so
+    records go to their incident's partition as they are: summing them up before
+    would hold almost all of a task's input in memory and save nothing.
     """
-    recs = records(spark, data_dir)
-    secs, flag = F.col("incident_response_seconds_qy"), F.col("valid_incident_rspns_time_indc")
-
-    def distinct_with_null(c):
-        return F.count_distinct(c) + F.max(c.isNull().cast("int"))
-
-    return (
-        recs.groupBy("starfire_incident_id")
+    incident, flag = "starfire_incident_id", F.struct("valid_incident_rspns_time_indc")
+    by_seconds = (
+        records(spark, data_dir)
+        .repartition(incident)
+        .groupBy(incident, "incident_response_seconds_qy")
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
-            distinct_with_null(secs).cast("long").alias("seconds_values"),
-            (distinct_with_null(flag) > 1).alias("flag_changed"),
+            F.min(flag).alias("least_flag"),
+            F.max(flag).alias("greatest_flag"),
+        )
+    )
+    return (
+        by_seconds.groupBy(incident)
+        .agg(
+            F.sum("versions").alias("versions"),
+            F.min("first_seq").alias("first_seq"),
+            F.max("last_seq").alias("last_seq"),
+            F.count(F.lit(1)).alias("seconds_values"),
+            (F.min("least_flag") != F.max("greatest_flag")).alias("flag_changed"),
         )
         .where(F.col("versions") >= 2)
     )

@@ -5,7 +5,7 @@ import datetime
 import pytest
 from tests.fixtures import nyc_rows, sorted_rows
 
-from emberline.plans import measures
+from emberline.plans import measures, nyc
 from emberline.sources.schemas import FEED_PAGES, LA_INCIDENTS, NYC_INCIDENTS
 
 
@@ -109,3 +109,15 @@ def test_field_profile(spark, data_dir):
     assert sorted_rows(measures.feed_field_profile(spark, data_dir)) == [
         ("la", "p", 1, 0, 0, 6, 6), ("nyc", "P", 1, 0, 2, 7, 7), ("nyc", "p", 2, 0, 1, 5, 5), ("nyc", "q", 1, 1, 2, 5, 5),
     ]
+
+
+def test_repeated_incidents_are_found_without_copying_records(spark, tmp_path):
+    seen = [("a", "60", "Y"), ("a", "60", "Y"), ("b", "60", None), ("b", None, "Y"), ("b", "70", "Y"), ("c", None, None), ("c", None, None), ("d", "60", "Y"), ("e", "60", "Y"), ("e", "060", "N")]
+    names = ("starfire_incident_id", "incident_response_seconds_qy", "valid_incident_rspns_time_indc")
+    rows = [{"seq": i} | dict(zip(names, r, strict=True)) for i, r in enumerate(seen)]
+    spark.createDataFrame(rows_of(NYC_INCIDENTS, rows), NYC_INCIDENTS).write.parquet(f"{tmp_path}/nyc_incidents.parquet")
+    found = nyc.repeated_incident_audit(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 0, 1, 1, False), ("b", 3, 2, 4, 3, True), ("c", 2, 5, 6, 1, False), ("e", 2, 8, 9, 2, True)]
+    # A copy of each record for each value counted, kept by incident, would fill a task's memory.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "HashAggregate" not in plan
