@@ -31,17 +31,28 @@ from emberline.sources.tables import table_path
 #: Bytes of text that are tokenised at once, and words whose ids a task remembers.
 GROUP_BYTES, KNOWN_WORDS = 8 << 20, 1_000_000
 
+#: Letters that reach the model as they are, in lower case.
+SMALL = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+#: A word of such letters in either case, and punctuation at its end, which the tokenizer splits from them.
+#: Special tokens end in ">", which is left out.
+PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<ending>[!-/:-=?@\[-`{-~]*)$"
+
 
 class WordTokenizer:
     """Ids of whole texts by a tokenizer that treats words between white space separately.
 
-    Each distinct word is tokenised once and remembered.
+    Each distinct word is tokenised once and remembered, without regard to
+    capitals and apart from the punctuation at its end.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenize = self.tokenizer.model.tokenize
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.symbols = str.maketrans({c: "".join(part for part, _ in split(c)) for c in SMALL})
+        self.small = frozenset(SMALL)
         self._forget()
 
     def _forget(self) -> None:
@@ -49,28 +60,36 @@ class WordTokenizer:
         self.ids, self.ends = array("I"), array("q", [0])
 
     def _learn(self, word: str) -> int:
-        if word.isascii() and word.isalpha():  # one piece for the model, once in lower case
-            self.ids.extend([t.id for t in self.tokenizer.model.tokenize(word.lower())])
+        if self.small.issuperset(word):  # one piece for the model
+            self.ids.extend([t.id for t in self.tokenize(word if word.isascii() else word.translate(self.symbols))])
         else:
             self.ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self.ends.append(len(self.ids))
         self.number[word] = n = len(self.ends) - 2
         return n
 
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """For each word, the number of its letters and that of its ending; other words are whole, with an empty ending."""
+        plain = pc.extract_regex(words, PLAIN_WORD)
+        letters = pc.coalesce(pc.utf8_lower(pc.struct_field(plain, "letters")), words)
+        parts = pa.concat_arrays([letters, pc.fill_null(pc.struct_field(plain, "ending"), "")]).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
+        known = map(self.number.get, distinct)
+        own = np.array([self._learn(w) if n is None else n for w, n in zip(distinct, known, strict=True)], np.int64)
+        return own[parts.indices.to_numpy()].reshape(2, -1).T
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start, with the end of the last."""
         if len(self.number) > KNOWN_WORDS:
             self._forget()
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         flat = pc.dictionary_encode(words.flatten())
-        known = self.number
-        own = np.array([known[w] if w in known else self._learn(w) for w in flat.dictionary.to_pylist()], np.int64)
+        at = self._numbers(flat.dictionary)[flat.indices.to_numpy()].ravel()
         ids, ends = np.array(self.ids, np.uint32), np.array(self.ends, np.int64)
-        at = own[flat.indices.to_numpy()] if len(flat) else own
         sizes = ends[at + 1] - ends[at]
         before = np.concatenate([[0], np.cumsum(sizes)])
         offsets = words.offsets.to_numpy()
-        return ids[np.repeat(ends[at] - before[:-1], sizes) + np.arange(before[-1])], before[offsets - offsets[0]]
+        return ids[np.repeat(ends[at] - before[:-1], sizes) + np.arange(before[-1])], before[2 * (offsets - offsets[0])]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from emberline.llm import decontaminate, exact_dedup, line_dedup, near_dedup, packing, quality, secret_scan, sharding, toxicity, url_reputation
@@ -181,6 +182,18 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
         assert (g.offset == g.length.cumsum() - g.length).all() and g.length.sum() <= 4096
 
 
+def test_words_share_their_ids_whatever_their_capitals_and_endings():
+    encode = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encode(pa.array(["naïve Naïve NAÏVE, naïve! (naïve) Straße straße.", "Naïve,"]))
+    assert sum("naïve" in w.lower() for w in encode.number) == 2  # alone, and after a bracket
+    rng = random.Random(3)
+    words = ["".join(rng.choices("aZéÉßİẞſ'\u0301\u0307.,<>|!-_sStT9Σςµªº×÷中=;", k=rng.randint(1, 7))) for _ in range(20_000)]
+    words += ["<|endoftext|>", "<|endoftext|>.", "a<|endoftext|", "it's'", "'s", "x's,", "É'S", "Straße!!"]
+    ids, first = encode(pa.array(words))
+    for word, start, end in zip(words, first, first[1:], strict=False):
+        assert ids[start:end].tolist() == encode.tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_secrets_and_their_reach(spark):
     # Credentials made up for the test.
     example, live = "AKIA" + "EXAMPLE0" * 2, "zq81Kd0vPw_27mXt4LhR9b"
