@@ -15,6 +15,7 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.llm.numbering import rank_within
-from emberline.llm.words import groups
 from emberline.session import materialize
 from emberline.sources.tables import table_path
 
 #: Bytes of text that are tokenised at once, and words whose ids a task remembers.
-GROUP_BYTES, KNOWN_WORDS = 8 << 20, 1_000_000
+GROUP_BYTES, KNOWN_WORDS = 1 << 20, 1_000_000
 
 #: Letters that reach the model as they are, in lower case.
 SMALL = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -38,6 +38,14 @@ SMALL = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóô
 PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]*)(?P<ending>[!-/:-=?@\[-`{-~]*)$"
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str):
+    """The tokenizer of a file, read once by each Python worker: it takes long, and not all memory comes back."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
     """Ids of whole texts by a tokenizer that treats words between white space separately.
 
@@ -46,9 +54,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = load_tokenizer(path)
         self.tokenize = self.tokenizer.model.tokenize
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.symbols = str.maketrans({c: "".join(part for part, _ in split(c)) for c in SMALL})
@@ -92,13 +98,24 @@ class WordTokenizer:
         return ids[np.repeat(ends[at] - before[:-1], sizes) + np.arange(before[-1])], before[2 * (offsets - offsets[0])]
 
 
+def ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Cut texts into ranges of about GROUP_BYTES, one text at least."""
+    held = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(held):
+        before = held[start - 1] if start else 0
+        stop = min(int(np.searchsorted(held, before + GROUP_BYTES)) + 1, len(held))
+        yield start, stop
+        start = stop
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Each document's ids and `end_id`, cut into pieces of at most `capacity`: (id, piece, start, length, ids_crc32)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordTokenizer(tokenizer)
         for b in batches:
-            for start, stop in groups([t or "" for t in b.column(1).to_pylist()], GROUP_BYTES):
+            for start, stop in ranges(b.column(1)):
                 ids, first = encode(b.column(1).slice(start, stop - start))
                 rows = []
                 for i in range(stop - start):

@@ -194,6 +194,19 @@ def test_words_share_their_ids_whatever_their_capitals_and_endings():
         assert ids[start:end].tolist() == encode.tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
+def test_texts_are_tokenised_in_little_memory():
+    texts = pa.array([sentence(random.Random(i % 50), 2000) for i in range(700)] + [None, ""])
+    encode = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tracemalloc.start()
+    ranges = list(packing.ranges(texts))
+    for start, stop in ranges:
+        encode(texts.slice(start, stop - start))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [i for r in ranges for i in range(*r)] == list(range(len(texts)))
+    assert peak < 60 << 20
+
+
 def test_secrets_and_their_reach(spark):
     # Credentials made up for the test.
     example, live = "AKIA" + "EXAMPLE0" * 2, "zq81Kd0vPw_27mXt4LhR9b"
