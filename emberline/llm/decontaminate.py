@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.llm.words import groups, mix, span_hashes, texts_as_bytes, word_spans
-from emberline.session import materialize
+from emberline.session import materialize, small_batches
 from emberline.sources.tables import table_path
 
 #: Words that are units when they follow a number.
@@ -181,6 +181,7 @@ def find_benchmark_items(
     and empty texts match nothing; upper and lower case differ in ASCII letters only. Rows with the same id give one row for
     each item. Other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     wanted = materialize(item_windows(items, item_col, "text"))
     # A bitmap of fixed size, however large the benchmark: more windows only pass more candidates to the join.
     bit = F.pmod("hash", F.lit(FILTER_BITS)) + 1

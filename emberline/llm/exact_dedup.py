@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.llm.words import texts_as_bytes
+from emberline.session import small_batches
 from emberline.sources.tables import table_path
 
 #: A trie hands on its finished subtrees when it takes about this many bytes.
@@ -122,7 +123,8 @@ def text_owners(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             # Rows come sorted by length and hash, so all subtrees before a new pair are finished.
             trie, last = RadixTrie(), None
             for b in batches:
-                for size, mark, text, owner, n in zip(*(b.column(i).to_pylist() for i in range(5)), strict=True):
+                size_of, mark_of, owner_of, rows_of = (b.column(i).to_pylist() for i in (0, 1, 3, 4))
+                for size, mark, text, owner, n in zip(size_of, mark_of, texts_as_bytes(b.column(2)), owner_of, rows_of, strict=True):
                     if trie.held > TRIE_BYTES and (size, mark) != last:
                         for done, keep, count in trie.take():
                             yield hashlib.sha256(done).digest(), keep, count
@@ -157,6 +159,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     one; rows that repeat the kept id all count as kept. Other columns are
     ignored; an empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     digest = F.arrow_udf(_digest, T.StringType())
     rows = docs.select(F.col(id_col), digest(F.col(text_col)).alias("text_sha256"))
     return rows.join(text_owners(docs, id_col, text_col), "text_sha256").select(

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from emberline.llm.components import connected_components
 from emberline.llm.words import mix, shingle_sets, texts_as_bytes
-from emberline.session import materialize
+from emberline.session import materialize, small_batches
 from emberline.sources.tables import table_path
 
 #: 45 bands of 7 values: a pair shares no band with a probability of 2.5 in 100,000 at a
@@ -179,6 +179,7 @@ def near_groups(
     should not be under 80: the bands are chosen for such similarities. Other
     columns are ignored.
     """
+    small_batches(docs.sparkSession)
     id_field = T.StructField("id", docs.schema[id_col].dataType)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.llm.numbering import rank_within
-from emberline.session import materialize
+from emberline.session import materialize, small_batches
 from emberline.sources.tables import table_path
 
 #: Bytes of text that are tokenised at once, and words whose ids a task remembers.
@@ -257,6 +257,7 @@ def pack_documents(
     its document before it), length, ids_crc32, sequence_id and offset. Rows
     repeating an id are packed as rows of their own. Other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     pieces = materialize(tokenized_pieces(docs, tokenizer, capacity, end_id, id_col, text_col))
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # a row per length at most

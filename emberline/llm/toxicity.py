@@ -10,7 +10,7 @@ which follow a document's score and the offsets of what offends.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from emberline.llm.quality import held_out
 from emberline.llm.tallies import summed
 from emberline.llm.words import groups, span_hashes, texts_as_bytes, word_spans
+from emberline.session import small_batches
 from emberline.sources.tables import table_path
 
 #: A word's features are itself and its first so many bytes, each hashed into its own table.
@@ -173,9 +174,9 @@ class ToxicField:
             w += np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(3), x.T @ (weight * (y - p)) - 0.5 * w)
         self.score = w
 
-    def judge(self, texts: list[bytes]) -> tuple[np.ndarray, list[list[dict]]]:
+    def judge(self, texts: Sequence[bytes]) -> tuple[np.ndarray, list[list[dict]]]:
         """Each text's score, and the spans of its toxic words in code points."""
-        scores, spans = np.zeros(len(texts)), [[] for _ in texts]
+        scores, spans = np.zeros(len(texts)), [[] for _ in range(len(texts))]
         for start, stop in groups(texts):
             at, begins, ends, first, data = word_features(texts[start:stop])
             p = self.marginals(at, first)
@@ -281,6 +282,7 @@ def with_toxicity(
     kinds are lacking, or no labelled text has a word, every score is 0. Null labels are ignored; of several
     labels of an id the largest counts.
     """
+    small_batches(docs.sparkSession)
     field = train_toxic_field(docs if learn_from is None else learn_from, labels, id_col, text_col, label_col, train_docs)
     # Pickled with its code, which workers may not have.
     shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(field))

@@ -10,10 +10,11 @@ form feed and carriage return; everything else belongs to a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are hashed in groups of about this many bytes, which bounds memory.
 GROUP_BYTES = 1 << 18
@@ -32,16 +33,43 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _SHIFT)
 
 
-def texts_as_bytes(column: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text; null is the empty text."""
-    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+class Texts(Sequence):
+    """UTF-8 bytes of the texts in an Arrow column; null is the empty text.
+
+    Texts become Python objects only when they are asked for. A worker that
+    turned a whole batch into them would keep most of that memory for its later tasks.
+    """
+
+    def __init__(self, column: pa.Array) -> None:
+        self.column = column.cast(pa.binary())
+
+    def __len__(self) -> int:
+        return len(self.column)
+
+    def __getitem__(self, at: int | slice) -> bytes | list[bytes]:
+        if isinstance(at, slice):
+            return [t or b"" for t in self.column[at].to_pylist()]
+        return self.column[at].as_py() or b""
+
+    def __iter__(self) -> Iterator[bytes]:
+        for start, stop in groups(self):
+            yield from self[start:stop]
+
+    def sizes(self) -> list[int]:
+        """Bytes of each text."""
+        return pc.fill_null(pc.binary_length(self.column), 0).to_pylist()
+
+
+def texts_as_bytes(column: pa.Array) -> Texts:
+    """UTF-8 bytes of each text, a few at a time; null is the empty text."""
+    return Texts(column)
 
 
-def groups(texts: list[bytes], size: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
+def groups(texts: Sequence[bytes], size: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into ranges of about `size` bytes, one text at least."""
     start = held = 0
-    for i, t in enumerate(texts):
-        held += len(t)
+    for i, n in enumerate(texts.sizes() if isinstance(texts, Texts) else map(len, texts)):
+        held += n
         if held >= size:
             yield start, i + 1
             start, held = i + 1, 0
@@ -101,7 +129,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, starts, ends), first
 
 
-def shingle_sets(texts: list[bytes], width: int = 5) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Sequence[bytes], width: int = 5) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its shingles of `width` words.
 
     A text with fewer words has its whole word sequence as its one shingle; a

@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: The most bytes of rows that Spark hands to a Python worker at once, and what the text operators ask for.
+BATCH_CONF, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have this session hand rows to Python workers a few megabytes at a time, unless it has a setting of its own.
+
+    By default a batch of long texts takes up to 64 MB, in the executor and again
+    in its worker, and a worker keeps much of that for as long as it lives.
+    """
+    if BATCH_CONF not in spark.conf.getAll:
+        spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Store `df` once in the shared checkpoint folder and read it from there.
 
